@@ -10,10 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.config import DEFAULT_CONFIG
-from shoplens.operators import customers, enrich, orders, products, reports, revenue
+from shoplens.config import DEFAULT_CONFIG, utc
+from shoplens.operators import analytics, clickstream, customers, enrich, history, monitoring, orders, products
+from shoplens.operators import quality, reports, revenue
+from shoplens.operators.cleaning import dedupe_by_recency, mark_orphans, split_orphans
 from shoplens.operators.staging import latest_n
+from shoplens.plans import refresh
 from shoplens.plans.models import ShopModels
+from shoplens.plans.storage import write_table
+from shoplens.sources import load_lookup, read_source, read_sources, run_folder, validate_source_schemas
 
 STAGE_USERS_COLUMNS = [
     "user_id", "full_name", "email", "age", "generation", "age_group", "is_domestic", "region",
@@ -151,9 +156,7 @@ def product_performance_report(spark: SparkSession, location: str) -> DataFrame:
 
 def completed_order_summary(spark: SparkSession, location: str) -> DataFrame:
     """How many completed orders, from how many customers, for how much revenue."""
-    from shoplens.operators.analytics import completed_order_summary as summary
-
-    return summary(models(spark, location).fct_orders)
+    return analytics.completed_order_summary(models(spark, location).fct_orders)
 
 
 def rfm_quintile_segments(spark: SparkSession, location: str) -> DataFrame:
@@ -171,3 +174,254 @@ def latest_orders_dev_sample(spark: SparkSession, location: str, n: int = 50000)
     """The newest ``n`` staged orders (the development cut), ties by smaller order id."""
     staged = models(spark, location).stage_orders.select("order_id", "order_date")
     return latest_n(staged, "order_date", "order_id", n)
+
+
+# ------------------------------------------------------------------ analytics
+
+
+
+def monthly_revenue_by_category_group(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly revenue, units, orders, buyers and profit per category group with its share."""
+    return analytics.monthly_revenue_by_category_group(models(spark, location).order_items_enriched)
+
+
+def revenue_by_customer_region(spark: SparkSession, location: str) -> DataFrame:
+    """Completed-line revenue by the buyer's home region, domestic and international."""
+    return analytics.revenue_by_customer_region(models(spark, location).order_items_enriched)
+
+
+def brand_tier_performance(spark: SparkSession, location: str) -> DataFrame:
+    """Completed-line performance per brand tier and price category."""
+    return analytics.brand_tier_performance(models(spark, location).order_items_enriched)
+
+
+def customer_value_by_channel(spark: SparkSession, location: str) -> DataFrame:
+    """Customers, buyers and lifetime value per acquisition channel and value segment."""
+    return analytics.customer_value_by_channel(models(spark, location).dim_users)
+
+
+def repurchase_interval_profile(spark: SparkSession, location: str) -> DataFrame:
+    """Repeat orders grouped by the gap since the buyer's previous order."""
+    return analytics.repurchase_interval_profile(models(spark, location).fct_orders)
+
+
+def delivery_performance_by_region(spark: SparkSession, location: str) -> DataFrame:
+    """Delivery speed of delivered orders per buyer region."""
+    m = models(spark, location)
+    return analytics.delivery_performance_by_region(m.stage_orders, m.stage_users)
+
+
+def cohort_retention_by_channel(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly cohort retention of completed orders per acquisition channel."""
+    m = models(spark, location)
+    return analytics.cohort_retention_by_channel(m.fct_orders, m.stage_users).select(
+        "acquisition_channel", "cohort_month", "period_number", "customers", "cohort_size", "retention_rate"
+    )
+
+
+def segment_at_order_transitions(spark: SparkSession, location: str) -> DataFrame:
+    """Moves between point-in-time customer segments from one order to the next."""
+    return analytics.segment_at_order_transitions(models(spark, location).fct_orders)
+
+
+def product_return_analysis(spark: SparkSession, location: str) -> DataFrame:
+    """Returns of completed lines per category group and department."""
+    return analytics.product_return_analysis(models(spark, location).order_items_enriched)
+
+
+def order_weekday_hour_profile(spark: SparkSession, location: str) -> DataFrame:
+    """Order volume and value by day of week and hour."""
+    return analytics.order_weekday_hour_profile(models(spark, location).fct_orders)
+
+
+def category_growth_yoy(spark: SparkSession, location: str) -> DataFrame:
+    """Yearly completed revenue per category group with growth over the previous year."""
+    return analytics.category_growth_yoy(models(spark, location).order_items_enriched)
+
+
+def top_customers_by_lifetime_value(spark: SparkSession, location: str) -> DataFrame:
+    """The 100 customers with the highest lifetime value."""
+    return analytics.top_customers_by_lifetime_value(models(spark, location).dim_users)
+
+
+def product_percentile_tiers(spark: SparkSession, location: str) -> DataFrame:
+    """Products tiered by exact revenue percentiles and margin, counted per category and tier."""
+    m = models(spark, location)
+    return analytics.product_percentile_tiers(m.dim_products, m.order_item_bridge)
+
+
+def approx_daily_unique_customers(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate distinct buyers per revenue day."""
+    return analytics.approx_daily_unique_customers(models(spark, location).fct_orders)
+
+
+def approx_distinct_sessions_daily(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate distinct sessions and visitors per day."""
+    return analytics.approx_distinct_sessions_daily(models(spark, location).stage_events)
+
+
+def approx_product_revenue_percentiles(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate revenue cut points used to tier products."""
+    m = models(spark, location)
+    return analytics.approx_product_revenue_percentiles(m.dim_products, m.order_item_bridge)
+
+
+def approx_top_products_by_units(spark: SparkSession, location: str) -> DataFrame:
+    """The 100 best-selling products by completed units."""
+    return analytics.approx_top_products_by_units(models(spark, location).order_items_enriched)
+
+
+# ------------------------------------------------------------------ clickstream
+
+
+def session_summary(spark: SparkSession, location: str) -> DataFrame:
+    """One row per clickstream session."""
+    return clickstream.session_summary(models(spark, location).stage_events)
+
+
+def event_funnel_daily(spark: SparkSession, location: str) -> DataFrame:
+    """Daily browsing funnel with step conversion rates."""
+    return clickstream.event_funnel_daily(models(spark, location).stage_events)
+
+
+# ------------------------------------------------------------------ quality
+
+
+def _raw(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+    return read_sources(spark, location, ("shop_users", "shop_orders", "shop_order_items", "shop_products",
+                                          "web_events"))
+
+
+def unique_key_violations(spark: SparkSession, location: str) -> DataFrame:
+    """Values repeating in columns the raw tables declare unique."""
+    return quality.unique_key_violations(_raw(spark, location))
+
+
+def not_null_violations(spark: SparkSession, location: str) -> DataFrame:
+    """NULL counts of the columns the raw tables declare not-null."""
+    return quality.not_null_violations(_raw(spark, location))
+
+
+def orphan_key_violations(spark: SparkSession, location: str) -> DataFrame:
+    """Child rows whose non-NULL foreign key has no parent."""
+    return quality.orphan_key_violations(_raw(spark, location))
+
+
+def range_violations(spark: SparkSession, location: str) -> DataFrame:
+    """Staged ages and sale prices outside their declared ranges."""
+    m = models(spark, location)
+    return quality.range_violations(m.stage_users, m.stage_order_items)
+
+
+def data_quality_issue_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Records behind the three headline data issues."""
+    return quality.data_quality_issue_counts(_raw(spark, location))
+
+
+def declared_data_tests(spark: SparkSession, location: str) -> DataFrame:
+    """The declared data tests with failure counts and pass, warn or error."""
+    m = models(spark, location)
+    tables = dict(_raw(spark, location))
+    for name in ("stage_users", "stage_orders", "stage_order_items", "stage_products", "dim_users",
+                 "dim_products", "fct_orders"):
+        tables[name] = getattr(m, name)
+    return quality.run_data_tests(tables)
+
+
+def source_freshness_check(spark: SparkSession, location: str) -> DataFrame:
+    """Age of each raw table's newest row, graded pass, warn or error."""
+    return quality.source_freshness(_raw(spark, location))
+
+
+def revenue_reconciliation_check(spark: SparkSession, location: str) -> DataFrame:
+    """Completed-order revenue of the order fact against raw line prices (1% tolerance)."""
+    m = models(spark, location)
+    return quality.revenue_reconciliation(m.fct_orders, m.raw("shop_order_items"), m.raw("shop_orders"))
+
+
+def source_schema_validation(spark: SparkSession, location: str) -> DataFrame:
+    """Stored columns of each raw table against its declared schema."""
+    return validate_source_schemas(spark, location)
+
+
+def column_health_metrics(spark: SparkSession, location: str) -> DataFrame:
+    """Daily health metrics of monitored columns as a long table."""
+    m = models(spark, location)
+    return monitoring.column_health_metrics(m.raw("shop_orders"), m.raw("shop_order_items"))
+
+
+def metric_anomaly_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Daily metrics scored against their preceding 14 values."""
+    return monitoring.anomaly_scores(column_health_metrics(spark, location))
+
+
+def anomaly_sensitivity_latest(spark: SparkSession, location: str) -> DataFrame:
+    """Which thresholds the latest value of each monitored series would trip."""
+    return monitoring.anomaly_sensitivity(metric_anomaly_scores(spark, location))
+
+
+# ------------------------------------------------------------------ lookups and raw-table jobs
+
+
+def load_segment_rules(spark: SparkSession, location: str) -> DataFrame:
+    """The customer segment lookup, typed."""
+    return load_lookup(spark, location, "segment_rules")
+
+
+def load_category_tree(spark: SparkSession, location: str) -> DataFrame:
+    """The category lookup with a nullable parent."""
+    return load_lookup(spark, location, "category_tree")
+
+
+def dedupe_users_by_email(spark: SparkSession, location: str) -> DataFrame:
+    """The newest account per e-mail address; accounts without an e-mail pass through."""
+    users = read_source(spark, location, "shop_users").select("id", "email", "created_at")
+    return dedupe_by_recency(users, "email", "created_at", "id")
+
+
+def quarantine_orphan_order_items(spark: SparkSession, location: str) -> DataFrame:
+    """Raw order lines marked as orphans when their order is missing.
+
+    Orphans are written to a quarantine table and the other lines to a clean table;
+    the result is both tables read back.
+    """
+    items = read_source(spark, location, "shop_order_items").select("id", "order_id")
+    marked = mark_orphans(items, "order_id", read_source(spark, location, "shop_orders"), "order_id")
+    folder = run_folder(spark, "orphan-quarantine")
+    clean, held = split_orphans(marked)
+    clean = write_table(clean, f"{folder}/clean_order_items")
+    held = write_table(held, f"{folder}/quarantined_order_items")
+    return clean.unionByName(held)
+
+
+# ------------------------------------------------------------------ history
+
+
+def product_snapshot_scd2(spark: SparkSession, location: str) -> DataFrame:
+    """Type-2 product history over every extract, then the current catalogue."""
+    return refresh.product_snapshot_history(
+        spark, read_source(spark, location, "product_extracts"), read_source(spark, location, "shop_products"),
+        run_folder(spark, "product-history"),
+    ).select(*history.SNAPSHOT_SCHEMA.fieldNames())
+
+
+def product_history_by_updated_at(spark: SparkSession, location: str) -> DataFrame:
+    """Product history versioned by the source's update timestamps."""
+    return refresh.product_history_by_updated_at(
+        spark, read_source(spark, location, "product_extracts"), run_folder(spark, "product-updates")
+    ).select(*history.UPDATED_AT_SCHEMA.fieldNames())
+
+
+def catalogue_as_of(spark: SparkSession, location: str) -> DataFrame:
+    """The catalogue as it stood at 2024-08-15 00:00 UTC, read from the type-2 history."""
+    return history.catalogue_as_of(product_snapshot_scd2(spark, location), utc(2024, 8, 15))
+
+
+def price_change_log(spark: SparkSession, location: str) -> DataFrame:
+    """Every list-price change recorded in the type-2 history."""
+    return history.price_change_log(product_snapshot_scd2(spark, location))
+
+
+def full_refresh_run(spark: SparkSession, location: str) -> DataFrame:
+    """Rebuild and write every model; one row per written table with its row count."""
+    return refresh.full_refresh_run(spark, location)
