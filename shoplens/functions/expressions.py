@@ -57,8 +57,8 @@ def money_sum(x: Column) -> Column:
 
 
 def mean_money(x: Column) -> Column:
-    """Mean of a money column as exact total over the count of non-NULL values."""
-    return F.try_divide(F.sum(x.cast(MONEY)), F.count(x)).cast("double")
+    """Mean of a money column: the exact total (as double) over the count of non-NULL values."""
+    return F.try_divide(money_sum(x), F.count(x).cast("double"))
 
 
 def elapsed_hours(start: Column, end: Column) -> Column:

@@ -12,21 +12,20 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
 from shoplens.functions import safe_div
+from shoplens.sources.schemas import struct_of
 
 TRACKED_COLUMNS = ("cost", "retail_price", "category", "brand", "product_name")
 SNAPSHOT_COLUMNS = (
     "product_id", "product_name", "category", "brand", "cost", "retail_price", "department", "sku",
     "distribution_center_id",
 )
-SNAPSHOT_SCHEMA = T.StructType.fromDDL(
+SNAPSHOT_SCHEMA = struct_of(
     "product_id BIGINT, product_name STRING, category STRING, brand STRING, cost DOUBLE, retail_price DOUBLE, "
     "department STRING, sku STRING, distribution_center_id BIGINT, valid_from TIMESTAMP, valid_to TIMESTAMP"
 )
 UPDATED_AT_COLUMNS = ("product_id", "product_name", "category", "brand", "cost", "retail_price", "updated_at")
-UPDATED_AT_SCHEMA = T.StructType.fromDDL(
+UPDATED_AT_SCHEMA = struct_of(
     "product_id BIGINT, product_name STRING, category STRING, brand STRING, cost DOUBLE, retail_price DOUBLE, "
     "updated_at TIMESTAMP, valid_from TIMESTAMP, valid_to TIMESTAMP"
 )

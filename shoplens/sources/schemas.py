@@ -2,7 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
+
+_TYPES = {
+    "BIGINT": T.LongType(),
+    "STRING": T.StringType(),
+    "DOUBLE": T.DoubleType(),
+    "TIMESTAMP": T.TimestampType(),
+    "DECIMAL(38,9)": T.DecimalType(38, 9),
+}
+
+
+def struct_of(columns: str) -> T.StructType:
+    """A StructType from ``"name TYPE, name TYPE"`` using the few types the tables declare."""
+    fields = []
+    for part in columns.split(", "):
+        name, kind = part.split(" ", 1)
+        fields.append(T.StructField(name, _TYPES[kind], True))
+    return T.StructType(fields)
 
 SOURCE_DDL: dict[str, str] = {
     "shop_users": (
@@ -38,9 +55,7 @@ SOURCE_DDL: dict[str, str] = {
     "category_tree": "category_id STRING, category_name STRING, parent_category STRING",
 }
 
-SOURCE_SCHEMAS: dict[str, StructType] = {
-    name: StructType.fromDDL(ddl) for name, ddl in SOURCE_DDL.items()
-}
+SOURCE_SCHEMAS: dict[str, T.StructType] = {name: struct_of(ddl) for name, ddl in SOURCE_DDL.items()}
 
 RAW_TABLES = (
     "shop_users",
