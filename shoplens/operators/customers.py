@@ -22,7 +22,7 @@ def _null_aware_min(c: str):
 
 
 def customer_purchase_totals(completed: DataFrame) -> DataFrame:
-    """Per buyer over completed-order lines. Customer "orders" are lines, as in the source model."""
+    """Per buyer over completed-order lines. A customer's "orders" here are order lines, by definition."""
     price = F.col("unit_price")
     status = F.col("order_status")
     returned = F.col("is_returned")
@@ -53,7 +53,7 @@ def customer_purchase_totals(completed: DataFrame) -> DataFrame:
         F.count_if(pc == "Premium").alias("premium_items"),
         F.count_if(pc == "Budget").alias("budget_items"),
         F.count_if(F.col("brand_tier") == "Premium").alias("premium_brand_items"),
-        # "preferred" is the alphabetical minimum, as the source model computes it
+        # "preferred" is defined as the alphabetically first value, not the most frequent
         _null_aware_min("category_group").alias("preferred_category"),
         _null_aware_min("brand").alias("preferred_brand"),
     )
