@@ -144,13 +144,22 @@ def cohort_retention_by_channel(fct_orders: DataFrame, stage_users: DataFrame) -
     )
 
 
-def segment_at_order_transitions(fct_orders: DataFrame) -> DataFrame:
-    """Moves between point-in-time segments from each order to the buyer's next."""
-    by_user = Window.partitionBy("user_id").orderBy("customer_order_number")
-    prev = F.lag("customer_segment_at_order").over(by_user)
+def segment_at_order_transitions(fct_orders: DataFrame, vip_threshold: float = 1000.0) -> DataFrame:
+    """Moves between point-in-time segments from each order to the buyer's next.
+
+    The previous order's segment follows from this order's own sequence columns (one
+    order fewer, and this order's total less spend), so no window over buyers is needed.
+    """
+    prev_orders = F.col("customer_order_number") - 1
+    # a NULL order total (all its prices NULL) added nothing to the running total
+    prev_total = F.col("customer_running_total").cast(MONEY) - F.coalesce(F.col("order_total"), F.lit(0.0)).cast(MONEY)
+    prev_segment = ladder(
+        [(prev_total >= F.lit(vip_threshold), "VIP"), (prev_orders >= 5, "Loyal"), (prev_orders >= 2, "Regular")],
+        "New",
+    )
     moves = fct_orders.select(
         "user_id",
-        F.when(F.col("customer_order_number") == 1, F.lit("First")).otherwise(prev).alias("from_segment"),
+        F.when(F.col("customer_order_number") == 1, F.lit("First")).otherwise(prev_segment).alias("from_segment"),
         F.col("customer_segment_at_order").alias("to_segment"),
     )
     return moves.groupBy("from_segment", "to_segment").agg(

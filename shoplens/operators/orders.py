@@ -69,24 +69,61 @@ def order_rollup(orders: DataFrame, enriched: DataFrame) -> DataFrame:
     return header.join(lines, "order_id")
 
 
-def order_sequence(rollup: DataFrame) -> DataFrame:
+def order_sequence(rollup: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Per buyer, ordered by order date then order id, over all statuses.
 
-    One window spec is shared, so Spark plans a single exchange and sort for all of them.
-    The running total is accumulated as a decimal, so thresholds on it are exact.
+    A buyer may hold a large share of all orders, so the buyer is not a window
+    partition. Orders are range-partitioned on (buyer, date, id), which cuts a busy
+    buyer's history into contiguous chunks on several tasks; each chunk is numbered
+    and summed on its own, and a small table of chunk totals (one row per buyer and
+    chunk) supplies each chunk's offsets: orders and spend before it, and its
+    predecessor order. Running totals are decimal, so thresholds on them are exact.
     """
-    by_user = Window.partitionBy("user_id").orderBy("order_date", "order_id")
-    running = by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev_date = F.lag("order_date").over(by_user)
-    return rollup.withColumns(
+    n = num_partitions or max(1, int(rollup.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    chunked = (
+        rollup.repartitionByRange(n, "user_id", "order_date", "order_id")
+        .withColumn("_chunk", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    in_chunk = Window.partitionBy("user_id", "_chunk").orderBy("order_date", "order_id")
+    running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = chunked.withColumns(
         {
-            "customer_order_number": F.row_number().over(by_user).cast("long"),
-            "customer_running_total": F.sum(F.col("order_total").cast(MONEY)).over(running).cast("double"),
-            "customer_running_orders": F.count(F.lit(1)).over(running),
-            "previous_order_date": prev_date,
-            "previous_order_value": F.lag("order_total").over(by_user),
+            "_rn": F.row_number().over(in_chunk),
+            "_run": F.sum(F.col("order_total").cast(MONEY)).over(running),
+            "_prev_date": F.lag("order_date").over(in_chunk),
+            "_prev_value": F.lag("order_total").over(in_chunk),
         }
-    ).withColumn("days_since_previous_order", elapsed_days(F.col("previous_order_date"), F.col("order_date")))
+    )
+    last = F.struct(F.col("order_date").alias("d"), F.col("order_total").alias("v"))
+    chunks = chunked.groupBy("user_id", "_chunk").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.col("order_total").cast(MONEY)).alias("_s"),
+        F.max_by(last, F.struct("order_date", "order_id")).alias("_last"),
+    )
+    # one row per (buyer, chunk): a buyer spans at most the partition count of rows here
+    before = Window.partitionBy("user_id").orderBy("_chunk")
+    earlier = before.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunks.select(
+        "user_id",
+        "_chunk",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n_before"),
+        F.coalesce(F.sum("_s").over(earlier), F.lit(0).cast(MONEY)).alias("_s_before"),
+        F.lag("_last").over(before).alias("_prev_chunk_last"),
+    )
+    first = F.col("_rn") == 1
+    number = F.col("_n_before") + F.col("_rn")
+    seq = local.join(offsets, ["user_id", "_chunk"]).withColumns(
+        {
+            "customer_order_number": number.cast("long"),
+            "customer_running_total": (F.col("_s_before") + F.col("_run")).cast("double"),
+            "customer_running_orders": number.cast("long"),
+            "previous_order_date": F.when(first, F.col("_prev_chunk_last.d")).otherwise(F.col("_prev_date")),
+            "previous_order_value": F.when(first, F.col("_prev_chunk_last.v")).otherwise(F.col("_prev_value")),
+        }
+    )
+    seq = seq.drop("_chunk", "_rn", "_run", "_prev_date", "_prev_value", "_n_before", "_s_before", "_prev_chunk_last")
+    return seq.withColumn("days_since_previous_order", elapsed_days(F.col("previous_order_date"), F.col("order_date")))
 
 
 def segment_at_order(df: DataFrame, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:

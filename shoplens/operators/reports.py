@@ -14,9 +14,13 @@ def _month_index(d):
 
 
 def with_cohorts(completed_orders: DataFrame) -> DataFrame:
-    """Add ``cohort_month`` (month of the buyer's first row) and ``period_number`` (months since)."""
-    first = F.min("order_date").over(Window.partitionBy("user_id"))
-    return completed_orders.withColumn("cohort_month", F.trunc(first, "month")).withColumn(
+    """Add ``cohort_month`` (month of the buyer's first row) and ``period_number`` (months since).
+
+    The first month comes from a grouped ``min`` (combined map-side, so a busy buyer costs one
+    partial row per task) joined back on the buyer, rather than a window over each buyer.
+    """
+    firsts = completed_orders.groupBy("user_id").agg(F.trunc(F.min("order_date"), "month").alias("cohort_month"))
+    return completed_orders.join(firsts, "user_id").withColumn(
         "period_number",
         (_month_index(F.col("order_date")) - _month_index(F.col("cohort_month"))).cast("long"),
     )

@@ -46,3 +46,32 @@ def test_exact_percentiles_interpolate(spark):
     df = spark.createDataFrame([(i, float(v)) for i, v in enumerate([10, 20, 30, 40, 100], 1)], "id bigint, v double")
     cut = exact_percentiles(df, "v", "id", {"p30": 0.3, "p90": 0.9}).collect()[0]
     assert cut.p30 == pytest.approx(22.0) and cut.p90 == pytest.approx(76.0)
+
+
+def test_order_sequence_splits_a_hot_buyer_and_matches_the_window(spark):
+    from datetime import datetime, timedelta
+
+    from shoplens.operators.orders import order_sequence
+
+    rnd = random.Random(3)
+    start = datetime(2024, 1, 1)
+    rows = []
+    for i in range(1, 401):
+        user = 1 if i % 3 else rnd.randint(2, 20)  # buyer 1 holds two thirds of the orders
+        total = None if i % 50 == 0 else float(rnd.randint(1, 400))
+        rows.append((i, user, start + timedelta(hours=rnd.randint(0, 300)), total))
+    df = spark.createDataFrame(rows, "order_id bigint, user_id bigint, order_date timestamp, order_total double")
+    ours = order_sequence(df, num_partitions=6)
+    w = Window.partitionBy("user_id").orderBy("order_date", "order_id")
+    ref = df.select(
+        "order_id",
+        F.row_number().over(w).alias("n"),
+        F.sum(F.col("order_total").cast("decimal(18,6)")).over(
+            w.rowsBetween(Window.unboundedPreceding, 0)).cast("double").alias("t"),
+        F.lag("order_date").over(w).alias("pd"),
+        F.lag("order_total").over(w).alias("pv"),
+    )
+    got = {r.order_id: (r.customer_order_number, r.customer_running_total, r.previous_order_date,
+                        r.previous_order_value) for r in ours.collect()}
+    want = {r.order_id: (r.n, r.t, r.pd, r.pv) for r in ref.collect()}
+    assert got == want
