@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 def storage_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a local session, as in tests), a fresh folder
-    is created and registered as the checkpoint folder.
+    When a local-mode session has none (as in tests), a fresh folder is created
+    and registered as the checkpoint folder. A cluster session without one is an
+    error: a machine-local folder would not be visible to the executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="shoplens-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
