@@ -76,7 +76,9 @@ def incremental_orders(
     rollup = orders.order_rollup(m.stage_orders.where(recent), m.order_items_enriched.where(recent))
     seeds = maintenance.sequence_seeds(target, rollup.select("user_id").distinct(), cutoff) if carry_history else None
     batch = stored_fct_orders(maintenance.continue_sequence(rollup, seeds, cfg))
-    return upsert_partitions(spark, path, batch, "order_id", ORDER_PARTITION, _new_path(path, "orders"), FACT_SORT)
+    # order ids are unique in the batch: it is grouped by order_id
+    return upsert_partitions(spark, path, batch, "order_id", ORDER_PARTITION, _new_path(path, "orders"), FACT_SORT,
+                             check_keys=False)
 
 
 # ------------------------------------------------------------------ daily revenue

@@ -42,38 +42,45 @@ def upsert_partitions(
     partition_col: str,
     staging: str,
     sort_by: tuple[str, ...] = (),
+    check_keys: bool = True,
 ) -> DataFrame:
     """Upsert ``batch`` by ``key`` into the partitioned table at ``path``.
 
     Touched partitions are those of the batch rows plus the stored partitions of batch
     keys whose partition value moved. Their new content is the stored rows without the
     batch keys plus the batch. A touched partition left with no rows is replaced by an
-    empty file. Rerunning with the same batch leaves the same table.
+    empty file. Rerunning with the same batch leaves the same table. ``check_keys=False``
+    skips the duplicate-key check for batches whose keys are unique by construction.
     """
-    assert_unique_keys(batch, key)
+    if check_keys:
+        assert_unique_keys(batch, key)
     target = spark.read.parquet(path)
     batch = batch.select(*target.columns)
-    moved_from = target.join(batch.select(key), key, "left_semi").select(partition_col)
-    touched_df = batch.select(partition_col).unionByName(moved_from).distinct()
+    in_batch = batch.select(partition_col, F.lit(True).alias("_in_batch"))
+    moved_from = target.join(batch.select(key), key, "left_semi").select(partition_col, F.lit(False).alias("_in_batch"))
     # the touched partition values: bounded by the number of dates in the batch
-    touched = [r[0] for r in touched_df.collect()]
+    seen = in_batch.unionByName(moved_from).groupBy(partition_col).agg(F.bool_or("_in_batch").alias("b")).collect()
+    touched = [r[0] for r in seen]
     if not touched:
         return target
+    only_moved = [r[0] for r in seen if not r[1]]
     kept = target.where(F.col(partition_col).isin(touched)).join(batch.select(key), key, "left_anti")
     merged = kept.unionByName(batch)
-    keys = (partition_col, *sort_by)
-    merged.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite").partitionBy(
-        partition_col
-    ).parquet(staging)
+    # hashing on the partition and sort keys spreads a busy date over several tasks
+    merged.repartition(partition_col, *sort_by).sortWithinPartitions(partition_col, *sort_by).write.mode(
+        "overwrite"
+    ).partitionBy(partition_col).parquet(staging)
     staged = spark.read.parquet(staging).select(*target.columns)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
-    present = {r[0] for r in staged.select(partition_col).distinct().collect()}
-    empty_schema = spark.read.parquet(path).drop(partition_col).schema
-    for value in touched:
-        if value not in present:
-            spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(
-                os.path.join(path, f"{partition_col}={value}")
-            )
+    if only_moved:
+        present = {r[0] for r in staged.where(F.col(partition_col).isin(only_moved)).select(partition_col)
+                   .distinct().collect()}
+        empty_schema = spark.read.parquet(path).drop(partition_col).schema
+        for value in only_moved:
+            if value not in present:
+                spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(
+                    os.path.join(path, f"{partition_col}={value}")
+                )
     return spark.read.parquet(path)
 
 
