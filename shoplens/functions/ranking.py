@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.sources.writers import storage_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -41,6 +43,7 @@ def add_global_row_number(
     """
     keys = [F.col(c).asc_nulls_first() for c in partition_by] + list(order)
     n = _partition_count(df, num_partitions)
+    storage_root(df.sparkSession)  # checkpoints go to the shared checkpoint folder
     numbered = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)

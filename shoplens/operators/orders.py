@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.config import DEFAULT_CONFIG, RunConfig
 from shoplens.functions import elapsed_days, ladder, mean_money, money_sum, safe_div
 from shoplens.functions.expressions import MONEY
+from shoplens.sources.writers import storage_root
 
 ORDER_HEADER_COLUMNS = [
     "order_id", "user_id", "order_status", "order_date", "item_count", "customer_gender",
@@ -80,6 +81,7 @@ def order_sequence(rollup: DataFrame, num_partitions: int | None = None) -> Data
     predecessor order. Running totals are decimal, so thresholds on them are exact.
     """
     n = num_partitions or max(1, int(rollup.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    storage_root(rollup.sparkSession)  # checkpoints go to the shared checkpoint folder
     chunked = (
         rollup.repartitionByRange(n, "user_id", "order_date", "order_id")
         .withColumn("_chunk", F.spark_partition_id())
