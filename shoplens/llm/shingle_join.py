@@ -84,7 +84,7 @@ def signatures(tokens: np.ndarray, common: np.ndarray) -> np.ndarray:
 def parity(tokens: np.ndarray) -> bytes:
     """A bit per hash value, turned over by each shingle that has it. Two sets differ in at least as many
     shingles as their bits do."""
-    bits = 64 << max(0, (2 * len(tokens) - 1).bit_length() - 6)
+    bits = 64 << max(0, (4 * len(tokens) - 1).bit_length() - 6)
     flips = np.bincount((mix(tokens) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(flips.astype(np.uint8)).tobytes()
 
