@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import ladder, mean_money, money_sum, r2, round_half_away, safe_div
@@ -302,23 +302,28 @@ def product_percentile_tiers(dim_products: DataFrame, bridge: DataFrame) -> Data
 
 # ------------------------------------------------------------------ approximate dashboards
 
-APPROX_RSD = 0.01  # HyperLogLog++ relative standard deviation; 5% error is five deviations
+#: A sketch of 2^14 registers keeps small counts nearly exact and errs by under 1% on large ones.
+SKETCH_BITS = 14
+
+
+def _distinct(column: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_BITS))
 
 
 def approx_daily_unique_customers(fct_orders: DataFrame) -> DataFrame:
-    """Approximate distinct buyers per revenue day (HyperLogLog++, mergeable partial sketches)."""
+    """Approximate distinct buyers per revenue day (mergeable partial sketches)."""
     return (
         fct_orders.where(F.col("order_status").isin("Complete", "Shipped", "Processing"))
         .groupBy(F.to_date("order_date").alias("revenue_date"))
-        .agg(F.approx_count_distinct("user_id", APPROX_RSD).alias("approx_unique_customers"))
+        .agg(F.coalesce(_distinct("user_id"), F.lit(0)).alias("approx_unique_customers"))
     )
 
 
 def approx_distinct_sessions_daily(stage_events: DataFrame) -> DataFrame:
     """Approximate distinct sessions and visitors per UTC day of clickstream."""
     return stage_events.groupBy(F.to_date("event_timestamp").alias("event_date")).agg(
-        F.approx_count_distinct("session_id", APPROX_RSD).alias("approx_sessions"),
-        F.approx_count_distinct("user_id", APPROX_RSD).alias("approx_users"),
+        F.coalesce(_distinct("session_id"), F.lit(0)).alias("approx_sessions"),
+        F.coalesce(_distinct("user_id"), F.lit(0)).alias("approx_users"),
     )
 
 

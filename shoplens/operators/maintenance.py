@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoplens.config import DEFAULT_CONFIG, RunConfig
 from shoplens.functions import elapsed_days
 from shoplens.functions.expressions import MONEY
-from shoplens.operators.orders import order_labels, segment_at_order
+from shoplens.operators.orders import order_labels, running_total, segment_at_order
 
 
 def assert_unique_keys(batch: DataFrame, key: Sequence[str] | str) -> None:
@@ -83,9 +83,7 @@ def continue_sequence(rollup: DataFrame, seeds: DataFrame | None, cfg: RunConfig
     rn = F.row_number().over(by_user)
     first = rn == 1
     number = F.coalesce(F.col("_seed_number"), F.lit(0)) + rn
-    total = F.coalesce(F.col("_seed_total").cast(MONEY), F.lit(0).cast(MONEY)) + F.sum(
-        F.col("order_total").cast(MONEY)
-    ).over(running)
+    total = running_total(F.col("_seed_total").cast(MONEY), F.sum(F.col("order_total").cast(MONEY)).over(running))
     seq = df.withColumns(
         {
             "customer_order_number": number.cast("long"),

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.config import DEFAULT_CONFIG, RunConfig
 from shoplens.functions import elapsed_days, ladder, mean_money, money_sum, safe_div
 from shoplens.functions.expressions import MONEY
-from shoplens.sources.writers import storage_root
 
 ORDER_HEADER_COLUMNS = [
     "order_id", "user_id", "order_status", "order_date", "item_count", "customer_gender",
@@ -38,8 +37,8 @@ def order_rollup(orders: DataFrame, enriched: DataFrame) -> DataFrame:
     lines = enriched.groupBy("order_id").agg(
         money_sum(price).alias("order_total"),
         money_sum(F.col("item_gross_profit")).alias("total_gross_profit"),
-        F.coalesce(money_sum(F.col("returned_value")), F.lit(0.0)).alias("returned_amount"),
-        F.coalesce(money_sum(F.when(~returned, price)), F.lit(0.0)).alias("net_order_total"),
+        money_sum(F.col("returned_value")).alias("returned_amount"),
+        money_sum(F.when(~returned, price).otherwise(F.lit(0.0))).alias("net_order_total"),
         F.avg("item_gross_margin_pct").alias("avg_gross_margin_pct"),
         F.count_distinct("product_id").alias("unique_products"),
         F.count_distinct("category").alias("unique_categories"),
@@ -70,61 +69,56 @@ def order_rollup(orders: DataFrame, enriched: DataFrame) -> DataFrame:
     return header.join(lines, "order_id")
 
 
-def order_sequence(rollup: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def running_total(before: Column, within: Column) -> Column:
+    """Spend so far from a total before a part of the history and one inside it; NULL until an order has a price."""
+    return F.coalesce(before + within, before, within)
+
+
+def order_sequence(rollup: DataFrame) -> DataFrame:
     """Per buyer, ordered by order date then order id, over all statuses.
 
     A buyer may hold a large share of all orders, so the buyer is not a window
-    partition. Orders are range-partitioned on (buyer, date, id), which cuts a busy
-    buyer's history into contiguous chunks on several tasks; each chunk is numbered
-    and summed on its own, and a small table of chunk totals (one row per buyer and
-    chunk) supplies each chunk's offsets: orders and spend before it, and its
-    predecessor order. Running totals are decimal, so thresholds on them are exact.
+    partition. Orders are numbered and summed inside each (buyer, day); a small table
+    with one row per buyer and day then supplies what came before that day: orders,
+    spend and the last order. Everything stays lazy, and the day table reads only the
+    columns that it needs. Running totals are decimal, so thresholds on them are exact.
     """
-    n = num_partitions or max(1, int(rollup.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    storage_root(rollup.sparkSession)  # checkpoints go to the shared checkpoint folder
-    chunked = (
-        rollup.repartitionByRange(n, "user_id", "order_date", "order_id")
-        .withColumn("_chunk", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    in_chunk = Window.partitionBy("user_id", "_chunk").orderBy("order_date", "order_id")
-    running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = chunked.withColumns(
+    total = F.col("order_total").cast(MONEY)
+    dated = rollup.withColumn("_day", F.to_date("order_date"))
+    in_day = Window.partitionBy("user_id", "_day").orderBy("order_date", "order_id")
+    local = dated.withColumns(
         {
-            "_rn": F.row_number().over(in_chunk),
-            "_run": F.sum(F.col("order_total").cast(MONEY)).over(running),
-            "_prev_date": F.lag("order_date").over(in_chunk),
-            "_prev_value": F.lag("order_total").over(in_chunk),
+            "_rn": F.row_number().over(in_day),
+            "_run": F.sum(total).over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "_prev_date": F.lag("order_date").over(in_day),
+            "_prev_value": F.lag("order_total").over(in_day),
         }
     )
     last = F.struct(F.col("order_date").alias("d"), F.col("order_total").alias("v"))
-    chunks = chunked.groupBy("user_id", "_chunk").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(F.col("order_total").cast(MONEY)).alias("_s"),
-        F.max_by(last, F.struct("order_date", "order_id")).alias("_last"),
+    days = dated.groupBy("user_id", "_day").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(total).alias("_s"), F.max_by(last, F.struct("order_date", "order_id")).alias("_last")
     )
-    # one row per (buyer, chunk): a buyer spans at most the partition count of rows here
-    before = Window.partitionBy("user_id").orderBy("_chunk")
+    before = Window.partitionBy("user_id").orderBy("_day")
     earlier = before.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = chunks.select(
+    offsets = days.select(
         "user_id",
-        "_chunk",
+        "_day",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n_before"),
-        F.coalesce(F.sum("_s").over(earlier), F.lit(0).cast(MONEY)).alias("_s_before"),
-        F.lag("_last").over(before).alias("_prev_chunk_last"),
+        F.sum("_s").over(earlier).cast(MONEY).alias("_s_before"),
+        F.lag("_last").over(before).alias("_day_before"),
     )
     first = F.col("_rn") == 1
     number = F.col("_n_before") + F.col("_rn")
-    seq = local.join(offsets, ["user_id", "_chunk"]).withColumns(
+    seq = local.join(offsets, ["user_id", "_day"]).withColumns(
         {
             "customer_order_number": number.cast("long"),
-            "customer_running_total": (F.col("_s_before") + F.col("_run")).cast("double"),
+            "customer_running_total": running_total(F.col("_s_before"), F.col("_run")).cast("double"),
             "customer_running_orders": number.cast("long"),
-            "previous_order_date": F.when(first, F.col("_prev_chunk_last.d")).otherwise(F.col("_prev_date")),
-            "previous_order_value": F.when(first, F.col("_prev_chunk_last.v")).otherwise(F.col("_prev_value")),
+            "previous_order_date": F.when(first, F.col("_day_before.d")).otherwise(F.col("_prev_date")),
+            "previous_order_value": F.when(first, F.col("_day_before.v")).otherwise(F.col("_prev_value")),
         }
     )
-    seq = seq.drop("_chunk", "_rn", "_run", "_prev_date", "_prev_value", "_n_before", "_s_before", "_prev_chunk_last")
+    seq = seq.drop("_day", "_rn", "_run", "_prev_date", "_prev_value", "_n_before", "_s_before", "_day_before")
     return seq.withColumn("days_since_previous_order", elapsed_days(F.col("previous_order_date"), F.col("order_date")))
 
 
@@ -161,7 +155,7 @@ def order_labels(df: DataFrame, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
             "has_returns": F.coalesce(F.col("returned_amount") > 0, F.lit(False)),
             "value_trend": ladder(
                 [
-                    (prev.isNull(), "First Order"),
+                    (F.col("customer_order_number") == 1, "First Order"),
                     (total > prev * F.lit(1.2), "Increasing Value"),
                     (total < prev * F.lit(0.8), "Decreasing Value"),
                 ],

@@ -156,7 +156,7 @@ def product_performance_report(spark: SparkSession, location: str) -> DataFrame:
 
 def completed_order_summary(spark: SparkSession, location: str) -> DataFrame:
     """How many completed orders, from how many customers, for how much revenue."""
-    return analytics.completed_order_summary(models(spark, location).fct_orders)
+    return analytics.completed_order_summary(models(spark, location).order_rollup)
 
 
 def rfm_quintile_segments(spark: SparkSession, location: str) -> DataFrame:
@@ -214,7 +214,7 @@ def delivery_performance_by_region(spark: SparkSession, location: str) -> DataFr
 def cohort_retention_by_channel(spark: SparkSession, location: str) -> DataFrame:
     """Monthly cohort retention of completed orders per acquisition channel."""
     m = models(spark, location)
-    return analytics.cohort_retention_by_channel(m.fct_orders, m.stage_users).select(
+    return analytics.cohort_retention_by_channel(m.order_rollup, m.stage_users).select(
         "acquisition_channel", "cohort_month", "period_number", "customers", "cohort_size", "retention_rate"
     )
 
@@ -231,7 +231,7 @@ def product_return_analysis(spark: SparkSession, location: str) -> DataFrame:
 
 def order_weekday_hour_profile(spark: SparkSession, location: str) -> DataFrame:
     """Order volume and value by day of week and hour."""
-    return analytics.order_weekday_hour_profile(models(spark, location).fct_orders)
+    return analytics.order_weekday_hour_profile(models(spark, location).order_rollup)
 
 
 def category_growth_yoy(spark: SparkSession, location: str) -> DataFrame:
@@ -252,7 +252,7 @@ def product_percentile_tiers(spark: SparkSession, location: str) -> DataFrame:
 
 def approx_daily_unique_customers(spark: SparkSession, location: str) -> DataFrame:
     """Approximate distinct buyers per revenue day."""
-    return analytics.approx_daily_unique_customers(models(spark, location).fct_orders)
+    return analytics.approx_daily_unique_customers(models(spark, location).order_rollup)
 
 
 def approx_distinct_sessions_daily(spark: SparkSession, location: str) -> DataFrame:
@@ -336,12 +336,12 @@ def source_freshness_check(spark: SparkSession, location: str) -> DataFrame:
 def revenue_reconciliation_check(spark: SparkSession, location: str) -> DataFrame:
     """Completed-order revenue of the order fact against raw line prices (1% tolerance)."""
     m = models(spark, location)
-    return quality.revenue_reconciliation(m.fct_orders, m.raw("shop_order_items"), m.raw("shop_orders"))
+    return quality.revenue_reconciliation(m.order_rollup, m.raw("shop_order_items"), m.raw("shop_orders"))
 
 
 def source_schema_validation(spark: SparkSession, location: str) -> DataFrame:
-    """Stored columns of each raw table against its declared schema."""
-    return validate_source_schemas(spark, location)
+    """Stored columns of each raw table against its declared schema; a mismatch fails the run."""
+    return validate_source_schemas(spark, location, fail_on_mismatch=True)
 
 
 def column_health_metrics(spark: SparkSession, location: str) -> DataFrame:

@@ -82,6 +82,11 @@ class ShopModels:
         return products.dim_products(self.stage_products, self.product_metrics)
 
     # facts
+    @cached_property
+    def order_rollup(self) -> DataFrame:
+        """Orders with their line totals, for results that don't need a buyer's order sequence."""
+        return orders.order_rollup(self.stage_orders, self.order_items_enriched)
+
     @cached_property
     def fct_orders(self) -> DataFrame:
         return orders.fct_orders(self.stage_orders, self.order_items_enriched, self.cfg)
@@ -93,7 +98,7 @@ class ShopModels:
     # reports
     @cached_property
     def customer_cohorts_report(self) -> DataFrame:
-        return reports.rpt_customer_cohorts(self.fct_orders)
+        return reports.rpt_customer_cohorts(self.order_rollup)
 
     @cached_property
     def executive_dashboard(self) -> DataFrame:

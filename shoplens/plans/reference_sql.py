@@ -226,8 +226,8 @@ SELECT o.order_id, o.user_id, o.order_status, o.order_date, l.order_total, l.tot
   l.returned_amount, l.net_order_total, l.price_stddev, o.delivery_days, o.order_time_of_day, o.is_weekend
 FROM stage_orders o JOIN (
   SELECT order_id, {_money('unit_price')} AS order_total, count(*) AS total_line_items,
-    coalesce({_money('returned_value')}, 0.0) AS returned_amount,
-    coalesce({_money('CASE WHEN NOT is_returned THEN unit_price END')}, 0.0) AS net_order_total,
+    {_money('returned_value')} AS returned_amount,
+    {_money('CASE WHEN NOT is_returned THEN unit_price ELSE 0.0 END')} AS net_order_total,
     stddev_samp(unit_price) AS price_stddev
   FROM order_items_enriched GROUP BY order_id) l ON l.order_id = o.order_id
 WHERE NOT o.has_missing_user AND NOT o.has_invalid_item_count AND NOT o.is_future_order"""),
@@ -237,7 +237,7 @@ SELECT *,
        WHEN customer_order_number >= 2 THEN 'Regular' ELSE 'New' END AS customer_segment_at_order,
   CASE WHEN order_total >= 200 THEN 'Large' WHEN order_total >= 100 THEN 'Medium' WHEN order_total >= 50 THEN 'Small'
        ELSE 'Micro' END AS order_size_category,
-  CASE WHEN previous_order_value IS NULL THEN 'First Order'
+  CASE WHEN customer_order_number = 1 THEN 'First Order'
        WHEN order_total > previous_order_value * 1.2::DOUBLE THEN 'Increasing Value'
        WHEN order_total < previous_order_value * 0.8::DOUBLE THEN 'Decreasing Value' ELSE 'Stable Value' END
     AS value_trend

@@ -16,6 +16,15 @@ def table_path(location: str, name: str) -> str:
     return os.path.join(location, f"{name}.parquet")
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """"folder", "file" or None, in whatever store the path names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(hadoop_path):
+        return None
+    return "folder" if store.getFileStatus(hadoop_path).isDirectory() else "file"
+
+
 def use_utc(spark: SparkSession) -> None:
     """Calendar fields (hour, weekday, day, month) are defined in UTC."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
@@ -41,7 +50,7 @@ def load_lookup(spark: SparkSession, location: str, name: str) -> DataFrame:
     """
     schema = SOURCE_SCHEMAS[name]
     csv_path = os.path.join(location, f"{name}.csv")
-    if os.path.exists(csv_path):
+    if path_kind(spark, csv_path):
         df = spark.read.csv(csv_path, header=True, schema=schema)
     else:
         df = read_source(spark, location, name)

@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import os
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +29,14 @@ from shoplens.plans import refresh
 from shoplens.plans.models import ShopModels
 from shoplens.plans.storage import table_exists, upsert_partitions, write_table
 from shoplens.sources import read_source, run_folder
-from shoplens.sources.readers import table_path, use_utc
+from shoplens.sources.readers import path_kind, table_path, use_utc
 from shoplens.sources.schemas import SOURCE_SCHEMAS
 
 
+#: Folders of the stored sessions; a busy one is still written by several tasks.
+SESSION_BUCKETS = 64
+
+
 def read_stream(spark: SparkSession, location: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A raw table as a file stream with its declared schema.
 
@@ -45,7 +48,7 @@ def read_stream(spark: SparkSession, location: str, name: str, max_files_per_tri
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(location, name)
-    if os.path.isdir(path):
+    if path_kind(spark, path) == "folder":
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
@@ -95,36 +98,24 @@ def stream_event_category_counts(
 ) -> DataFrame:
     """Hourly event counts and distinct visitors per event category, late events included.
 
-    Streaming state keeps one count per (hour, category, visitor); with no watermark a
-    late event still updates its hour. Each micro-batch upserts the changed state rows
-    into ``out/event_counts_by_user``, partitioned by date, and the hourly counts are
-    read from that stored table.
+    Each micro-batch stores its own counts per (hour, category, visitor) under its batch id, and
+    reading adds the batches up. The stream keeps no state, an event may be as late as it likes, and a
+    replayed batch replaces its own counts.
     """
     events = staging.stage_events(read_stream(spark, location, "web_events", max_files_per_trigger), cfg)
-    state = events.groupBy(
-        F.date_trunc("hour", "event_timestamp").alias("window_start"), "event_category", "user_id"
-    ).agg(F.count(F.lit(1)).alias("events"))
     table = os.path.join(out, "event_counts_by_user")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("_key", F.concat_ws("|", "window_start", "event_category",
-                                                    F.coalesce(F.col("user_id").cast("string"), F.lit("-"))))
-        rows = rows.withColumn("window_day", refresh.partition_value("window_start"))
-        if not table_exists(spark, table):
-            write_table(rows, table, "window_day")
-        else:
-            upsert_partitions(spark, table, rows, "_key", "window_day", f"{table}__staging/{batch_id}")
+    def store(batch: DataFrame, batch_id: int) -> None:
+        hour = F.date_trunc("hour", "event_timestamp").alias("window_start")
+        counts = batch.groupBy(hour, "event_category", "user_id").agg(F.count(F.lit(1)).alias("events"))
+        counts.write.mode("overwrite").parquet(_batch_path(table, batch_id))
 
-    writer = (
-        state.writeStream.outputMode("update")
-        .option("checkpointLocation", os.path.join(out, "_checkpoints", "event_counts"))
-        .foreachBatch(upsert)
-    )
+    writer = events.writeStream.option("checkpointLocation", os.path.join(out, "_checkpoints", "event_counts")).foreachBatch(store)
     _run(writer, trigger)
     return (
         spark.read.parquet(table)
         .groupBy("window_start", "event_category")
-        .agg(F.sum("events").cast("long").alias("events"), F.count("user_id").alias("users"))
+        .agg(F.sum("events").cast("long").alias("events"), F.count_distinct("user_id").alias("users"))
     )
 
 
@@ -133,35 +124,31 @@ def stream_event_category_counts(
 
 def stream_session_rollup(
     spark: SparkSession, location: str, out: str, cfg: RunConfig = DEFAULT_CONFIG, trigger: dict | None = None,
-    max_files_per_trigger: int | None = None, copy_delay: str = "1 hour",
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Per-session summaries kept current as events arrive, upserted by ``session_id``.
 
-    Copies of an event share its id and its arrival time, so they are dropped by
-    ``dropDuplicatesWithinWatermark`` on the arrival time, whose state only spans
-    ``copy_delay``. Session aggregates live in streaming state; each micro-batch
-    upserts the sessions it changed.
+    Each micro-batch stores its staged events under its batch id, then summarises the sessions that it
+    touches again from all stored events. Copies of an event share its id and count once however far
+    apart they arrive, no event is too late, and the stream keeps no state.
     """
-    raw = read_stream(spark, location, "web_events", max_files_per_trigger)
-    unique = raw.withWatermark("loaded_at", copy_delay).dropDuplicatesWithinWatermark(["id"])
-    events = staging.stage_events(unique, cfg).where(F.col("session_id").isNotNull())
-    sessions = events.groupBy("session_id").agg(*clickstream.session_rollup_aggs())
-    table = os.path.join(out, "session_rollup")
+    events = staging.stage_events(read_stream(spark, location, "web_events", max_files_per_trigger), cfg)
+    log, table = os.path.join(out, "session_events"), os.path.join(out, "session_rollup")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = clickstream.finish_sessions(batch).withColumn(
-            "session_bucket", F.abs(F.xxhash64("session_id")) % 64
-        )
+        clickstream.distinct_events(batch).write.mode("overwrite").parquet(_batch_path(log, batch_id))
+        touched = spark.read.parquet(_batch_path(log, batch_id)).select("session_id").distinct()
+        if not touched.head(1):
+            return
+        stored = spark.read.parquet(log).drop("batch_id").join(touched, "session_id", "left_semi")
+        rows = clickstream.session_summary(stored).withColumn("session_bucket", F.abs(F.xxhash64("session_id")) % SESSION_BUCKETS)
         if not table_exists(spark, table):
-            write_table(rows, table, "session_bucket")
+            write_table(rows, table, "session_bucket", ("session_id",))
         else:
-            upsert_partitions(spark, table, rows, "session_id", "session_bucket", f"{table}__staging/{batch_id}")
+            upsert_partitions(spark, table, rows, "session_id", "session_bucket", f"{table}__staging/{batch_id}",
+                              ("session_id",), check_keys=False)
 
-    writer = (
-        sessions.writeStream.outputMode("update")
-        .option("checkpointLocation", os.path.join(out, "_checkpoints", "session_rollup"))
-        .foreachBatch(upsert)
-    )
+    writer = events.writeStream.option("checkpointLocation", os.path.join(out, "_checkpoints", "session_rollup")).foreachBatch(upsert)
     _run(writer, trigger)
     return spark.read.parquet(table).drop("session_bucket")
 
@@ -253,6 +240,13 @@ def stream_quarantine_order_items(
 # ------------------------------------------------------------------ order fact and daily revenue
 
 
+def latest_headers(arrived: DataFrame) -> DataFrame:
+    """The version of each order header that reached the warehouse last."""
+    columns = arrived.columns
+    newest = F.max_by(F.struct(*columns), F.struct("loaded_at", "returned_at", "delivered_at", "shipped_at", "status"))
+    return arrived.groupBy("order_id").agg(newest.alias("_row")).select("_row.*")
+
+
 def stream_orders_to_fct(
     spark: SparkSession, location: str, out: str, cfg: RunConfig = DEFAULT_CONFIG, trigger: dict | None = None,
     max_files_per_trigger: int | None = None, maintain_daily: bool = False,
@@ -274,7 +268,7 @@ def stream_orders_to_fct(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_path(arrived_dir, batch_id))
-        arrived = spark.read.schema(SOURCE_SCHEMAS["shop_orders"]).parquet(arrived_dir).dropDuplicates(["order_id"])
+        arrived = latest_headers(spark.read.schema(SOURCE_SCHEMAS["shop_orders"]).parquet(arrived_dir))
         touched_users = spark.read.parquet(_batch_path(arrived_dir, batch_id)).select("user_id").distinct()
         m = ShopModels(spark, location, cfg, raw={"shop_orders": arrived.join(touched_users, "user_id", "left_semi")})
         rebuilt = refresh.stored_fct_orders(m.fct_orders)

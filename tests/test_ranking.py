@@ -61,7 +61,7 @@ def test_order_sequence_splits_a_hot_buyer_and_matches_the_window(spark):
         total = None if i % 50 == 0 else float(rnd.randint(1, 400))
         rows.append((i, user, start + timedelta(hours=rnd.randint(0, 300)), total))
     df = spark.createDataFrame(rows, "order_id bigint, user_id bigint, order_date timestamp, order_total double")
-    ours = order_sequence(df, num_partitions=6)
+    ours = order_sequence(df.repartition(6))
     w = Window.partitionBy("user_id").orderBy("order_date", "order_id")
     ref = df.select(
         "order_id",

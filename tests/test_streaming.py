@@ -9,6 +9,7 @@ from shoplens.plans.models import ShopModels
 from shoplens.sources import read_source
 from shoplens.streaming import jobs as streams
 from tests.compare import rows_of
+from tests.rows import table, ts
 
 
 def _split_events(spark, sf001, folder, parts=3):
@@ -56,3 +57,23 @@ def test_quarantine_reasons_first_match(spark, sf001, scratch):
     reasons = {r.reason for r in out.select("reason").distinct().collect()}
     assert reasons <= {None, "missing_order", "missing_product", "invalid_price", "extreme_price"}
     assert out.where(F.col("is_quarantined") != F.col("reason").isNotNull()).count() == 0
+
+
+def _clicks(spark, folder, part, rows):
+    """One file of made-up events: (id, session, user, type, arrival hour)."""
+    full = [dict(id=i, session_id=s, user_id=u, event_type=e, sequence_number=i, created_at=ts(2022, 1, 1, 0, i), loaded_at=ts(2022, 1, day))
+            for i, s, u, e, day in rows]
+    table(spark, "web_events", full).coalesce(1).write.mode("append").parquet(os.path.join(folder, "web_events.parquet"))
+
+
+def test_late_and_repeated_events_count_in_sessions_and_hours(spark, scratch):
+    rows = [[(1, "a", 7, "product", 1)], [(2, "a", 7, "cart", 20), (9, "b", 8, "home", 20)], [(3, "a", 7, "home", 2), (1, "a", 7, "product", 1)]]
+    for part, events in enumerate(rows):
+        _clicks(spark, scratch, part, events)
+    location = f"file:{scratch}"
+    sessions = streams.stream_session_rollup(spark, location, os.path.join(scratch, "s"), max_files_per_trigger=1)
+    assert {r.session_id: r.events for r in sessions.collect()} == {"a": 3, "b": 1}
+    hours = streams.stream_event_category_counts(spark, location, os.path.join(scratch, "h"), max_files_per_trigger=1)
+    assert sum(r.events for r in hours.collect()) == 5
+    assert {r.event_category: r.users for r in hours.collect()}["Add to Cart"] == 1
+    assert max(r.users for r in hours.collect()) == 2
