@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import licences, packing, passages, perplexity, quality_rules, secret_scan, shingle_join, toxicity, vector_search, word_bpe
-from shoplens.sources.writers import storage_root
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -72,7 +71,6 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
 
 def text_perplexity(spark: SparkSession, tables: str) -> DataFrame:
     """Perplexity of every document under a model of all documents labelled good, with its language's limits."""
-    storage_root(spark)
     trusted = spark.read.parquet(f"{tables}/labels.parquet").where("quality = 1")
     return perplexity.classify(documents(spark, tables), trusted)
 
@@ -84,5 +82,4 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
 
 def shared_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Passages that a document shares with an earlier one."""
-    storage_root(spark)
     return passages.repeated_passages(documents(spark, tables))
