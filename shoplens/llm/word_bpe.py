@@ -19,6 +19,8 @@ from shoplens.llm.text import id_and_text, map_texts
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 #: Words that a task remembers with their tokens.
 REMEMBERED = 400_000
+#: Pairs of tokens whose check a task remembers.
+PAIRS = 3_000_000
 ENCODED = "doc_id long, token_ids string, decoded string"
 
 
@@ -38,20 +40,17 @@ class WordBpe:
         self.stays: dict[int, bool] = {}
 
     def merge(self, symbols: list[str]) -> list[int]:
-        """Exact encoding: merge the pair of lowest rank until none is left."""
-        while len(symbols) > 1:
-            rank, k = min((self.ranks.get(p, len(self.ranks)), k) for k, p in enumerate(zip(symbols, symbols[1:])))
-            if rank == len(self.ranks):
-                break
-            pair, out, i = (symbols[k], symbols[k + 1]), [], 0
-            while i < len(symbols):
-                if tuple(symbols[i : i + 2]) == pair:
-                    out.append(pair[0] + pair[1])
-                    i += 2
-                else:
-                    out.append(symbols[i])
-                    i += 1
-            symbols = out
+        """Exact encoding: merge the pair of lowest rank, the leftmost of equal ones, until none is left."""
+        rank, never = self.ranks.get, len(self.ranks)
+        ranks = [rank(p, never) for p in zip(symbols, symbols[1:])]
+        while ranks and (low := min(ranks)) < never:
+            k = ranks.index(low)
+            symbols[k : k + 2] = [symbols[k] + symbols[k + 1]]
+            del ranks[k]
+            if k:
+                ranks[k - 1] = rank((symbols[k - 1], symbols[k]), never)
+            if k < len(ranks):
+                ranks[k] = rank((symbols[k], symbols[k + 1]), never)
         return [self.vocab[s] for s in symbols]
 
     def symbols(self, text: str) -> list[str]:
@@ -116,7 +115,18 @@ class Chunks(dict):
             # Lower case is taken letter by letter, so a final capital sigma becomes the common small one.
             plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
             for piece in PIECES.findall(plain):
-                yield "".join(map(self.bpe.letters.__getitem__, piece.encode("utf-8"))) + self.bpe.end
+                plain_letters = piece.isascii() and piece.isalnum()
+                yield (piece if plain_letters else "".join(map(self.bpe.letters.__getitem__, piece.encode("utf-8")))) + self.bpe.end
+
+    def prepare(self, texts: list[list[str]]) -> None:
+        """Know every chunk of ``texts``. Once too many are remembered, those that these texts don't have go."""
+        needed = set().union(*texts)
+        if len(self) > REMEMBERED:
+            for chunk in [c for c in self if c not in needed]:
+                del self[chunk]
+        if len(self.bpe.stays) > PAIRS:
+            self.bpe.stays.clear()
+        self.learn(needed.difference(self))
 
     def learn(self, chunks: Iterable[str]) -> None:
         found = {c: list(self.words(c)) for c in chunks}
@@ -143,10 +153,7 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
                 for space in "\t\n\v\f\r":
                     text = text.replace(space, " ")
                 texts.append(text.split(" "))
-            if len(chunks) > REMEMBERED:
-                chunks.clear()
-                chunks.bpe.stays.clear()
-            chunks.learn(set().union(*texts).difference(chunks))
+            chunks.prepare(texts)
             ids, decoded = [], []
             for text in texts:
                 found = [pair for pair in map(chunks.__getitem__, text) if pair[0]]
