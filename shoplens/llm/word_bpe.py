@@ -7,6 +7,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -137,6 +138,12 @@ class Chunks(dict):
             self[chunk] = (" ".join(map(str, tokens)), " ".join(map(self.bpe.token.__getitem__, tokens)))
 
 
+@lru_cache(maxsize=1)
+def known_chunks(tokenizer: str) -> Chunks:
+    """What a worker process has learnt so far; its next task goes on from there."""
+    return Chunks(WordBpe(tokenizer))
+
+
 def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every text and decode it again: (doc_id, token_ids, decoded), the ids in decimal with a space
     between them, the decoded text as the vocabulary without a decoder writes it, token by token.
@@ -146,7 +153,7 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = Chunks(WordBpe(tokenizer))
+        chunks = known_chunks(tokenizer)
         for batch in batches:
             texts = []
             for text in batch["text"].to_pylist():
