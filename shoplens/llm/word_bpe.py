@@ -20,8 +20,6 @@ from shoplens.llm.text import id_and_text, map_texts
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 #: Words that a task remembers with their tokens.
 REMEMBERED = 400_000
-#: Pairs of tokens whose check a task remembers.
-PAIRS = 3_000_000
 ENCODED = "doc_id long, token_ids string, decoded string"
 
 
@@ -35,10 +33,49 @@ class WordBpe:
         self.end, self.vocab = model["end_of_word_suffix"], model["vocab"]
         self.token = {i: t for t, i in self.vocab.items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
         self.ranks = {tuple(m if isinstance(m, list) else m.split(" ")): k for k, m in enumerate(model["merges"])}
-        self.longest = max(map(len, self.vocab))
+        #: The longest token that begins with the same three letters.
+        self.reach: dict[str, int] = {}
+        for token in self.vocab:
+            self.reach[token[:3]] = max(len(token), self.reach.get(token[:3], 2))
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.letters = alphabet()
-        self.stays: dict[int, bool] = {}
+        self._learn_merges()
+
+    def _learn_merges(self) -> None:
+        """The merges as arrays: which token each pair gives, and the two parts of each token (itself if single)."""
+        made = sorted((self.vocab[a + b], self.vocab[a], self.vocab[b]) for a, b in self.ranks)
+        if [m[0] for m in made] != [self.vocab[a + b] for a, b in self.ranks]:
+            raise ValueError("the vocabulary must number its tokens in the order of its merges")
+        token, left, right = np.array(made, np.int64).reshape(-1, 3).T
+        order = np.argsort(left << 32 | right)
+        self.pairs, self.results = (left << 32 | right)[order], token[order]
+        self.single = int(token.min(initial=len(self.vocab)))
+        self.left, self.right = np.arange(max(self.token) + 1), np.arange(max(self.token) + 1)
+        self.left[token], self.right[token] = left, right
+        self.sound = np.ones(len(self.left), bool)
+        self.sound[token] = self.hold(left, right, token)
+        while (parts := self.sound & self.sound[self.left] & self.sound[self.right]).sum() < self.sound.sum():
+            self.sound = parts
+
+    def hold(self, left: np.ndarray, right: np.ndarray, limit: np.ndarray | int = 1 << 40) -> np.ndarray:
+        """Whether neighbours stay two tokens when encoded together, for many pairs at once.
+
+        Merges are undone from the last one back. If what then meets at the border could have been merged before
+        the merge just undone, the two tokens would never have come about.
+        """
+        out, at = np.ones(len(left), bool), np.arange(len(left))
+        limit = np.broadcast_to(limit, len(left))
+        while len(at):
+            pair = left << 32 | right
+            place = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+            merged = (self.pairs[place] == pair) & (self.results[place] < limit)
+            out[at[merged]] = False
+            more = ~merged & (np.maximum(left, right) >= self.single)
+            at, left, right = at[more], left[more], right[more]
+            later = left > right
+            limit = np.where(later, left, right + 1)
+            left, right = np.where(later, self.right[left], left), np.where(later, right, self.left[right])
+        return out
 
     def merge(self, symbols: list[str]) -> list[int]:
         """Exact encoding: merge the pair of lowest rank, the leftmost of equal ones, until none is left."""
@@ -63,20 +100,18 @@ class WordBpe:
 
     def propose(self, word: str) -> list[int]:
         """Longest matches from the left; ``word`` has its end mark."""
-        out, at, last = [], 0, len(word) - len(self.end)
+        out, at, size, vocab, reach = [], 0, len(word), self.vocab.get, self.reach.get
+        last = size - len(self.end)
         while at < last:
-            stop = len(word) if len(word) - at <= self.longest else min(last, at + self.longest)
-            while (token := self.vocab.get(word[at:stop])) is None:
-                stop = last - 1 if stop > last else stop - 1
+            stop = at + reach(word[at : at + 3], 2)
+            if stop >= last:
+                stop = size if stop >= size else last - 1
+            while (token := vocab(word[at:stop])) is None:
+                stop = last - 1 if stop == size else stop - 1
             out.append(token)
             at = stop
         return out
 
-    def stay(self, left: int, right: int) -> bool:
-        """Whether two tokens encoded together come out as these two; left < 0: the same of one token alone."""
-        tokens = [right] if left < 0 else [left, right]
-        return self.merge(self.symbols("".join(self.token[t] for t in tokens))) == tokens
-
     def encode(self, words: list[str]) -> list[list[int]]:
         """Tokens of many words at once, each with its end mark."""
         proposed = [self.propose(w) for w in words]
@@ -85,17 +120,12 @@ class WordBpe:
         sizes = np.fromiter(map(len, proposed), np.int64, len(proposed))
         right = np.fromiter((t for p in proposed for t in p), np.int64, int(sizes.sum()))
         first = np.cumsum(sizes) - sizes
-        left = np.roll(right, 1)
-        left[first] = -1
-        pairs = (left + 1) << 32 | right
-        alone = np.repeat(sizes == 1, sizes)
-        checked = alone | (left >= 0)
-        kinds, place = np.unique(pairs[checked], return_inverse=True)
-        for pair in kinds.tolist():
-            if pair not in self.stays:
-                self.stays[pair] = self.stay((pair >> 32) - 1, pair & 0xFFFFFFFF)
-        holds = np.ones(len(right), bool)
-        holds[checked] = np.fromiter(map(self.stays.__getitem__, kinds.tolist()), bool, len(kinds))[place]
+        holds = self.sound[right]
+        inner = np.ones(len(right), bool)
+        inner[first] = False
+        inner = np.flatnonzero(inner)
+        kinds, place = np.unique(right[inner - 1] << 32 | right[inner], return_inverse=True)
+        holds[inner] &= self.hold(kinds >> 32, kinds & 0xFFFFFFFF)[place]
         good = np.logical_and.reduceat(holds, first)
         return [p if ok else self.merge(self.symbols(w)) for w, p, ok in zip(words, proposed, good.tolist())]
 
@@ -125,8 +155,6 @@ class Chunks(dict):
         if len(self) > REMEMBERED:
             for chunk in [c for c in self if c not in needed]:
                 del self[chunk]
-        if len(self.bpe.stays) > PAIRS:
-            self.bpe.stays.clear()
         self.learn(needed.difference(self))
 
     def learn(self, chunks: Iterable[str]) -> None:
