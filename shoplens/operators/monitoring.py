@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,14 +42,17 @@ def column_health_metrics(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def anomaly_scores(metrics: DataFrame, training_buckets: int = 14, threshold: float = 3.0) -> DataFrame:
+def anomaly_scores(
+    metrics: DataFrame, training_buckets: int = 14, threshold: float = 3.0, series: Sequence[str] = SERIES,
+    bucket: str = "bucket_start", value: str = "metric_value",
+) -> DataFrame:
     """z-score of each value against the preceding ``training_buckets`` values of its series.
 
     A series holds one row per bucket, so each window partition is bounded by the
     number of buckets, not by the monitored table's size.
     """
-    w = Window.partitionBy(*SERIES).orderBy("bucket_start").rowsBetween(-training_buckets, -1)
-    v = F.col("metric_value")
+    w = Window.partitionBy(*series).orderBy(bucket).rowsBetween(-training_buckets, -1)
+    v = F.col(value)
     scored = metrics.withColumns(
         {
             "training_avg": F.avg(v).over(w),
@@ -76,5 +78,27 @@ def anomaly_sensitivity(scores: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
     return out
 
 
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+
+VOLUME_SERIES = ["table_name", "dimension", "dimension_value"]
+
+
+def dimension_volumes(df: DataFrame, table: str, key: str, ts: str, dimensions: Sequence[str]) -> DataFrame:
+    """Distinct keys per dimension value and UTC day, with 0 for silent days.
+
+    A value's series runs from its first day to the table's latest day. NULL is a value of its own, so the
+    zeros are added to the counts rather than joined to them.
+    """
+    entries = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("dimension_value")) for d in dimensions])
+    rows = df.select(F.to_date(ts).alias("day"), F.col(key).alias("_key"), F.inline(entries))
+    counts = rows.groupBy("dimension", "dimension_value", "day").agg(F.count_distinct("_key").alias("row_count"))
+    latest = df.agg(F.max(F.to_date(ts))).scalar()
+    silent = counts.groupBy("dimension", "dimension_value").agg(F.min("day").alias("_first")).select(
+        "dimension", "dimension_value", F.explode(F.sequence("_first", latest)).alias("day"), F.lit(0).cast("long").alias("row_count"))
+    return counts.unionByName(silent).groupBy(F.lit(table).alias("table_name"), "dimension", "dimension_value", "day").agg(
+        F.sum("row_count").alias("row_count"))
+
+
+def volume_anomalies(volumes: DataFrame, training_days: int = 14, threshold: float = 3.0) -> DataFrame:
+    """Daily volumes scored against the days before, to see values that surge or fall silent."""
+    scored = anomaly_scores(volumes, training_days, threshold, VOLUME_SERIES, "day", "row_count")
+    return scored.drop("training_set_size")

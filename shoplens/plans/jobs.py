@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.config import DEFAULT_CONFIG, utc
-from shoplens.operators import analytics, clickstream, customers, enrich, history, monitoring, orders, products
-from shoplens.operators import quality, reports, revenue
+from shoplens.operators import analytics, clickstream, customers, enrich, history, merchandising, monitoring, orders
+from shoplens.operators import products, quality, reports, revenue, visits
 from shoplens.operators.cleaning import dedupe_by_recency, mark_orphans, split_orphans
 from shoplens.operators.staging import latest_n
 from shoplens.plans import refresh
@@ -284,6 +284,22 @@ def event_funnel_daily(spark: SparkSession, location: str) -> DataFrame:
     return clickstream.event_funnel_daily(models(spark, location).stage_events)
 
 
+def sessionize_events(spark: SparkSession, location: str) -> DataFrame:
+    """Sessions derived from pauses of over 30 minutes, and whether the given session ids agree with them."""
+    return visits.derived_sessions(read_source(spark, location, "web_events"))
+
+
+def channel_attribution(spark: SparkSession, location: str) -> DataFrame:
+    """Each month's order revenue credited to the traffic sources of the sessions before the orders."""
+    m = models(spark, location)
+    return visits.channel_attribution(m.order_rollup, m.stage_events)
+
+
+def products_bought_together(spark: SparkSession, location: str) -> DataFrame:
+    """Product pairs that share orders, with shares and lift, for cross-selling."""
+    return merchandising.products_bought_together(models(spark, location).order_items_enriched)
+
+
 # ------------------------------------------------------------------ quality
 
 
@@ -360,6 +376,14 @@ def anomaly_sensitivity_latest(spark: SparkSession, location: str) -> DataFrame:
     return monitoring.anomaly_sensitivity(metric_anomaly_scores(spark, location))
 
 
+def dimension_volume_anomalies(spark: SparkSession, location: str) -> DataFrame:
+    """Daily row counts per order status, event category and traffic source, with surges and silences flagged."""
+    m = models(spark, location)
+    counts = monitoring.dimension_volumes(m.stage_orders, "stage_orders", "order_id", "order_date", ["order_status"]).unionByName(
+        monitoring.dimension_volumes(m.stage_events, "stage_events", "event_id", "event_timestamp", ["event_category", "traffic_source"]))
+    return monitoring.volume_anomalies(counts)
+
+
 # ------------------------------------------------------------------ lookups and raw-table jobs
 
 
@@ -422,6 +446,12 @@ def price_change_log(spark: SparkSession, location: str) -> DataFrame:
     return history.price_change_log(product_snapshot_scd2(spark, location))
 
 
+def profit_at_historical_cost(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly gross profit restated with the product cost in force when each line was sold."""
+    return merchandising.profit_at_historical_cost(
+        models(spark, location).order_items_enriched, product_snapshot_scd2(spark, location))
+
+
 def full_refresh_run(spark: SparkSession, location: str) -> DataFrame:
     """Rebuild and write every model; one row per written table with its row count."""
     return refresh.full_refresh_run(spark, location)
