@@ -86,8 +86,10 @@ def escaped_layer(text: str) -> tuple[str, Place] | None:
 
 
 def _inflate(data: bytes) -> bytes:
-    """Undo gzip and zlib layers around bytes."""
-    while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 6:
+    """Undo gzip and zlib layers around bytes, also of data that unpacks to itself."""
+    seen: set[bytes] = set()
+    while data not in seen and (data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 6):
+        seen.add(data)
         try:
             data = zlib.decompressobj(47).decompress(data)
         except zlib.error:
@@ -110,10 +112,14 @@ def base64_layers(text: str) -> Iterator[tuple[str, Place]]:
 
 
 def findings(text: str) -> list[tuple[str, int, int, int]]:
-    """(kind, start, end, depth) of all secrets of a text by start and kind; depth is the number of layers undone."""
+    """(kind, start, end, depth) of all secrets of a text by start and kind; depth is the number of layers undone.
+
+    A layer is known by its text and its place, so copies of a wrapped secret are each found, and layers that lead
+    back to themselves end.
+    """
     found: dict[tuple[str, int, int], int] = {}
     work: list[tuple[str, Place, int]] = [(text, lambda a, b: (a, b), 0)]
-    seen = {text}
+    seen = {(text, 0, len(text))}
     while work:
         layer, place, depth = work.pop(0)
         data = layer.encode("utf-8", "surrogatepass")
@@ -123,8 +129,8 @@ def findings(text: str) -> list[tuple[str, int, int, int]]:
         if b"1" * 20 in data.translate(BASE64_RUN):
             inner += base64_layers(layer)
         for plain, origin in filter(None, inner):
-            if plain and plain not in seen:
-                seen.add(plain)
+            if plain and (layer_key := (plain, *place(*origin(0, len(plain))))) not in seen:
+                seen.add(layer_key)
                 work.append((plain, lambda a, b, f=place, g=origin: f(*g(a, b)), depth + 1))
     order = list(KINDS)
     return sorted(((k, a, b, d) for (k, a, b), d in found.items()), key=lambda x: (x[1], order.index(x[0]), x[2]))

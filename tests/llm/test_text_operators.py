@@ -92,6 +92,7 @@ def test_secrets_are_found_in_plain_sight_and_wrapped(odd, empty):
         (kind, start, end, depth), = secret_scan.findings(text)
         assert kind == "assign" and 4 <= start < end <= 4 + len(wrapped) and depth > 0
         assert "hunter2" not in secret_scan.hide(text)
+        assert [f[1] >= len(wrapped) for f in secret_scan.findings(f"{wrapped} {wrapped}")] == [False, True]
     assert secret_scan.find_secrets(odd).where(F.size("findings") > 0).count() == 0
     assert odd.select(secret_scan.redact(F.col("text")).alias("t")).where("t is null").count() == 1
     assert secret_scan.find_secrets(empty).count() == 0
