@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplens.config import DEFAULT_CONFIG, utc
 from shoplens.operators import analytics, clickstream, customers, enrich, history, merchandising, monitoring, orders
-from shoplens.operators import products, quality, reports, revenue, visits
+from shoplens.operators import predictions, products, quality, reports, revenue, visits
 from shoplens.operators.cleaning import dedupe_by_recency, mark_orphans, split_orphans
 from shoplens.operators.staging import latest_n
 from shoplens.plans import refresh
@@ -300,6 +300,35 @@ def products_bought_together(spark: SparkSession, location: str) -> DataFrame:
     return merchandising.products_bought_together(models(spark, location).order_items_enriched)
 
 
+# ------------------------------------------------------------------ predictions
+
+
+def customer_churn_prediction(spark: SparkSession, location: str, horizon_days: int = 180) -> DataFrame:
+    """For each customer with an order: the probability of none in the next ``horizon_days``."""
+    m = models(spark, location)
+    scored = predictions.purchase_probability(m.order_rollup, m.stage_events, m.cfg.as_of, horizon_days)
+    return scored.where("orders > 0").select("user_id", "days_since_order", (1 - F.col("probability")).alias("churn_probability"))
+
+
+def purchase_propensity_model(spark: SparkSession, location: str, horizon_days: int = 30) -> DataFrame:
+    """For each customer who ever bought or browsed: the probability of an order in the next ``horizon_days``."""
+    m = models(spark, location)
+    scored = predictions.purchase_probability(m.order_rollup, m.stage_events, m.cfg.as_of, horizon_days)
+    return scored.select("user_id", F.col("probability").alias("purchase_probability"))
+
+
+def behavioral_customer_clusters(spark: SparkSession, location: str) -> DataFrame:
+    """Customers grouped by what they buy and browse, with the features that part the groups."""
+    m = models(spark, location)
+    return predictions.behavioural_clusters(predictions.customer_features(m.order_rollup, m.stage_events, m.cfg.as_of))
+
+
+def product_demand_forecast(spark: SparkSession, location: str) -> DataFrame:
+    """Expected units per category for each of the next 28 days."""
+    m = models(spark, location)
+    return predictions.demand_forecast(m.order_items_enriched, m.cfg.as_of)
+
+
 # ------------------------------------------------------------------ quality
 
 
