@@ -96,29 +96,30 @@ def fold(bits: np.ndarray, size: int) -> np.ndarray:
     return bits
 
 
-def _common(texts: DataFrame) -> np.ndarray:
-    """The shingles that most texts hold, sorted; at most ``COMMON``. They only steer the work: any choice gives
-    the same links, so those that are rare in each slice of a task need not be counted."""
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, n = np.unique(np.concatenate([shingles(t) for t in batch["text"].cast(pa.binary()).to_pylist()]), return_counts=True)
-            yield pa.record_batch([pa.array(found[n > 3].view(np.int64)), pa.array(n[n > 3])], names=["token", "n"])
-
-    counts = map_texts(texts, work, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON_TEXTS)
-    return np.sort(counts.orderBy(F.desc("n"), "token").limit(COMMON).select("token").toArrow()["token"].to_numpy().view(np.uint64))
-
-
 def _profiles(texts: DataFrame) -> DataFrame:
-    """(doc_id, n, same, bits): size of the set, a number that only equal sets share, and the parity bits."""
+    """A row for each text: doc_id, the size n of its set, a number (same) that only equal sets share, and the parity
+    bits. Rows without these count the shingles (token) that more than three texts of a slice hold."""
+    names = ["doc_id", "n", "same", "bits", "token", "texts"]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(t) for t in batch["text"].cast(pa.binary()).to_pylist()]
             same = mix(np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64)).view(np.int64)
-            yield pa.record_batch([batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(same), pa.array([parity(s) for s in sets], pa.binary())], names=["doc_id", "n", "same", "bits"])
+            none = pa.nulls(len(sets), pa.int64())
+            yield pa.record_batch([batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(same), pa.array([parity(s) for s in sets], pa.binary()), none, none], names=names)
+            found, n = np.unique(np.concatenate(sets), return_counts=True)
+            found, n = found[n > 3].view(np.int64), n[n > 3]
+            none = pa.nulls(len(found), pa.int64())
+            yield pa.record_batch([none, none, none, pa.nulls(len(found), pa.binary()), pa.array(found), pa.array(n)], names=names)
 
-    return map_texts(texts, work, "doc_id long, n long, same long, bits binary")
+    return map_texts(texts, work, "doc_id long, n long, same long, bits binary, token long, texts long")
+
+
+def _common(profiles: DataFrame) -> np.ndarray:
+    """The shingles that most texts hold, sorted; at most ``COMMON``. They only steer the work: any choice gives
+    the same links, so those that are rare in each slice of a task need not be counted."""
+    counts = profiles.where("token is not null").groupBy("token").agg(F.sum("texts").alias("n")).where(F.col("n") >= COMMON_TEXTS)
+    return np.sort(counts.orderBy(F.desc("n"), "token").limit(COMMON).select("token").toArrow()["token"].to_numpy().view(np.uint64))
 
 
 def _signature_rows(texts: DataFrame, common: np.ndarray) -> DataFrame:
@@ -167,8 +168,11 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _near(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Pairs (a, b) of representatives that their sizes and parity bits don't rule out."""
-    side = lambda c: profiles.select(F.col("doc_id").alias(c), F.col("first").alias(f"{c}_first"), F.col("n").alias(f"{c}_n"), F.col("bits").alias(f"{c}_bits"))
-    rows = pairs.join(side("a"), "a").join(side("b"), "b").where("a_first != b_first and 4 * least(a_n, b_n) >= 3 * greatest(a_n, b_n)")
+    size = lambda c: profiles.select(F.col("doc_id").alias(c), F.col("first").alias(f"{c}_first"), F.col("n").alias(f"{c}_n"))
+    fit = pairs.join(size("a"), "a").join(size("b"), "b").where("a_first != b_first and 4 * least(a_n, b_n) >= 3 * greatest(a_n, b_n)")
+    fit = fit.select(F.least("a_first", "b_first").alias("a"), F.greatest("a_first", "b_first").alias("b")).distinct()
+    side = lambda c: profiles.select(F.col("doc_id").alias(c), F.col("n").alias(f"{c}_n"), F.col("bits").alias(f"{c}_bits"))
+    rows = fit.join(side("a"), "a").join(side("b"), "b")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,10 +181,9 @@ def _near(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
                 size = min(len(x), len(y))
                 off = fold(np.frombuffer(x, np.uint8), size) ^ fold(np.frombuffer(y, np.uint8), size)
                 keep.append(int(np.bitwise_count(off).sum()) <= differences(n, m))
-            yield batch.select(["a_first", "b_first"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    found = rows.select("a_first", "b_first", "a_n", "b_n", "a_bits", "b_bits").mapInArrow(work, "a_first long, b_first long")
-    return found.select(F.least("a_first", "b_first").alias("a"), F.greatest("a_first", "b_first").alias("b")).distinct()
+    return rows.select("a", "b", "a_n", "b_n", "a_bits", "b_bits").mapInArrow(work, "a long, b long")
 
 
 def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -206,9 +209,8 @@ def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _across(groups: DataFrame, labels: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Pairs of large groups (signature, doc_id) whose documents are still in different components."""
-    firsts = groups.join(profiles.select("doc_id", "first"), "doc_id").select("signature", F.col("first").alias("node")).distinct()
-    rows = firsts.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    """Pairs of large groups (signature, node) whose documents are still in different components."""
+    rows = groups.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = rows.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("signature")
     own = profiles.select(F.col("doc_id").alias("node"), "n", "bits")
     rows = rows.join(mixed, "signature").join(own, "node").repartition("signature").sortWithinPartitions("signature", "component")
@@ -245,21 +247,30 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = id_and_text(docs, id_col, text_col).where("doc_id is not null")
     _profiles(texts).write.parquet(f"{folder}/profiles")
     profiles = spark.read.parquet(f"{folder}/profiles")
-    if profiles.groupBy("doc_id").count().where("count > 1").head(1):
+    if profiles.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").head(1):
         texts = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
         _profiles(texts).write.parquet(f"{folder}/profiles-of-ids")
         profiles = spark.read.parquet(f"{folder}/profiles-of-ids")
+    common = _common(profiles)
+    profiles = profiles.where("doc_id is not null")
     firsts = profiles.where("n > 0").groupBy("same", "n").agg(F.min("doc_id").alias("first"))
     profiles = profiles.join(firsts, ["same", "n"], "left").select("doc_id", "n", F.coalesce("first", "doc_id").alias("first"), "bits").checkpoint()
 
-    met = _signature_rows(texts, _common(texts)).repartition("signature").sortWithinPartitions("signature", "doc_id").mapInArrow(_meet, "large boolean, a long, b long")
+    met = _signature_rows(texts, common).repartition("signature").sortWithinPartitions("signature", "doc_id").mapInArrow(_meet, "large boolean, a long, b long")
     met.write.parquet(f"{folder}/met")
     met = spark.read.parquet(f"{folder}/met")
-    links = _verify(_near(met.where("not large").select("a", "b").distinct(), profiles), texts).checkpoint()
-    labels = connected_components(links)
+    near = _near(met.where("not large").select("a", "b").distinct(), profiles).checkpoint()
     groups = met.where("large").select(F.col("a").alias("signature"), F.col("b").alias("doc_id"))
+    groups = groups.join(profiles.select("doc_id", "first"), "doc_id").select("signature", F.col("first").alias("node")).distinct().checkpoint()
+    # only texts that may be compared are stored and shuffled again
+    asked = near.select(F.col("a").alias("doc_id")).unionAll(near.select("b")).unionAll(groups.select("node")).distinct()
+    texts.join(asked, "doc_id", "left_semi").write.option("compression", "zstd").parquet(f"{folder}/candidates")
+    texts = spark.read.parquet(f"{folder}/candidates")
+
+    links = _verify(near, texts).checkpoint()
+    labels = connected_components(links)
     more = _across(groups, labels, profiles).checkpoint()
     if more.head(1):
-        labels = connected_components(links.unionAll(_verify(more, texts)))
+        labels = connected_components(links.unionAll(_verify(more, texts)).checkpoint())
     labels = labels.withColumnRenamed("node", "first")
     return profiles.join(labels, "first", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first").alias("component_id"))
