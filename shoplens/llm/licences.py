@@ -4,6 +4,7 @@ its identifiers appear in the order that one of its rules asks for."""
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ NAMED = {
     "GPL-2.0": ["gnu general public license version 2", "gnu gpl version 2", "gpl v2", "gplv2"],
     "LGPL-3.0": ["gnu lesser general public license version 3", "lgpl v3"],
     "AGPL-3.0": ["gnu affero general public license version 3", "agpl v3"],
-    "MPL-2.0": ["mozilla public license version 2.0", "mozilla public license 2.0"],
+    "MPL-2.0": ["mozilla public license version 2.0", "mozilla public license 2.0", "mozilla public license v. 2.0"],
     "BSD-3-Clause": ["bsd 3 clause license", "3 clause bsd license", "new bsd license"],
     "BSD-2-Clause": ["bsd 2 clause license", "2 clause bsd license", "simplified bsd license"],
     "ISC": ["isc license"],
@@ -34,6 +35,8 @@ NAMED = {
 GRANTS = re.compile(
     r"(?:(?:this|the) (?:work|text|file|project|software|program|document|article|content|code|source code|material|page) is )?"
     r"(?:licensed|released|distributed|published|available|provided|made available) under (?:the )?(?:terms of the )?"
+    r"|(?:the )?[a-z0-9]+ licenses this file to you under (?:the )?"
+    r"|this source code form is subject to the terms of the "
 )
 #: Sentences of full licence texts, normalised.
 SENTENCES = {
@@ -62,12 +65,18 @@ RULES: list[tuple[str, tuple[str, ...]]] = [
 #: Unknown sentences that may stand between two sentences of a rule.
 GAP = 6
 WORTH = re.compile(r"licen[sc]e|permission|redistribution|free software|unlicense|spdx", re.I)
-SPDX = re.compile(r"spdx license identifier (.+)")
+#: A tag and its expression, such as "(MIT OR Apache-2.0)". It ends with its line, whatever follows.
+SPDX = re.compile(r"SPDX-License-Identifier:?[ \t]*(\(*[a-z0-9.+-]+\)*(?:[ \t]+(?:and|or|with)[ \t]+\(*[a-z0-9.+-]+\)*)*)", re.I)
+#: Known sentences may have colons, semicolons or "v." inside, and so consist of up to so many parts.
+PARTS = 3
 SENTENCE = re.compile(r"(?:[^.!?:;\n]|[.!?:;](?!\s|$)|\n(?!\s*\n))+")
 FOUND = "doc_id long, licence string, start int, end int, sentence_ids array<string>"
 _BY_TEXT = {text: key for key, text in SENTENCES.items()}
 _BY_NAME = {name: key for key, names in NAMED.items() for name in names}
-_BY_KEY = {re.sub(r"[^a-z0-9.]+", " ", key.lower()): key for key in NAMED}
+_BY_KEY = {key.lower(): key for key in NAMED}
+#: First words of known sentences and of notices that name a licence.
+_OPENINGS = {text.split()[0] for text in SENTENCES.values()} | set("this the licensed released distributed published available provided made".split())
+_WORD = re.compile(r"[A-Za-z0-9.]*[A-Za-z0-9]")
 
 
 def normalise(sentence: str) -> str:
@@ -78,26 +87,42 @@ def identify(sentence: str) -> str | None:
     """The identifier of a normalised sentence."""
     if sentence in _BY_TEXT:
         return _BY_TEXT[sentence]
-    if (m := GRANTS.match(sentence)) and (name := _BY_NAME.get(sentence[m.end() :])):
-        return f"name:{name}"
-    if (m := SPDX.fullmatch(sentence)) and (name := _BY_KEY.get(m[1])):
+    if (m := GRANTS.match(sentence)) and (name := _BY_NAME.get(re.sub(r" the licen[sc]e$", "", sentence[m.end() :]))):
         return f"name:{name}"
     return None
 
 
-def known_sentences(text: str) -> list[tuple[int, int, int, str]]:
-    """(number of the sentence, start, end, identifier). A heading or prose without a full stop may run into
-    a notice, so each line of a sentence may also begin one."""
+def tags(text: str) -> list[tuple[int, int, str]]:
+    """(start, end, identifier) of the licences that SPDX tags name; each reaches from its tag to its own name."""
     out = []
-    for number, m in enumerate(SENTENCE.finditer(text)):
-        starts = [m.start(), *(m.start() + x.end() for x in re.finditer(r"\n", m[0]))]
-        for start in starts:
-            if key := identify(normalise(text[start : m.end()])):
-                out.append((number, start, m.end(), key))
-                break
+    for m in SPDX.finditer(text):
+        for x in re.finditer(r"[A-Za-z0-9.+-]+", m[1]):
+            if key := _BY_KEY.get(re.sub(r"(-only|-or-later|\+)$", "", x[0].lower().rstrip("."))):
+                out.append((m.start(), m.start(1) + x.start() + len(x[0].rstrip(".")), f"name:{key}"))
     return out
 
 
+def known_sentences(text: str) -> list[tuple[int, int, int, str]]:
+    """(number of the sentence, start, end, identifier). A heading or prose without a full stop may run into
+    a notice, so each line of a sentence may also begin one; a notice of one line may end with it."""
+    parts = [m.span() for m in SENTENCE.finditer(text)]
+    begins = [begin for begin, _ in parts]
+    out = [(bisect_right(begins, start) - 1, start, end, key) for start, end, key in tags(text)]
+    for number, (begin, end) in enumerate(parts):
+        done = begin
+        for start in (begin, *(x.end() for x in re.compile(r"\n").finditer(text, begin, end))):
+            word = _WORD.search(text, start, end)
+            if start < done or not word or word[0].lower() not in _OPENINGS:
+                continue
+            line = text.find("\n", word.end(), end)
+            for stop in (end, line, *(e for _, e in parts[number + 1 : number + PARTS])):
+                if stop > 0 and (key := identify(normalise(text[start:stop]))):
+                    out.append((number, start, stop, key))
+                    done = stop
+                    break
+    return sorted(out)
+
+
 def match(text: str) -> list[tuple[str, int, int, list[str]]]:
     """(licence, start, end, sentence identifiers), longest rules first; no sentence serves two licences."""
     found = known_sentences(text) if WORTH.search(text) else []

@@ -107,6 +107,32 @@ def test_licences_need_their_sentences_in_order(odd, empty):
     assert licences.find_licences(odd).count() == licences.find_licences(empty).count() == 0
 
 
+def test_licences_in_the_headers_of_source_files():
+    """The wording is that of the licences' own instructions; the programs around it are made up."""
+    apache = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+"""
+    gpl3 = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+"""
+    gpl2 = gpl3.replace("software:", "software;").replace("Foundation,", "Foundation;").replace("version 3", "version 2")
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed\n"
+    asf = apache.replace("Licensed under", "The ASF licenses this file\nto you under")
+    for header, licence in ((apache, "Apache-2.0"), (asf, "Apache-2.0"), (gpl3, "GPL-3.0"), (gpl2, "GPL-2.0"), (mpl, "MPL-2.0"), ("Licensed under the MIT License\n", "MIT")):
+        for mark in ("", "# ", " * "):
+            text = "".join(mark + line + "\n" for line in ["Copyright 2020 Some Body", "", *header.splitlines()]) + "import os\n"
+            assert [m[0] for m in licences.match(text)] == [licence]
+    assert licences.match(apache)[0][3] == ["name:Apache-2.0", "apache.comply"]
+    for tag, names in (("MIT", ["MIT"]), ("GPL-2.0-or-later", ["GPL-2.0"]), ("(MIT OR Apache-2.0)", ["Apache-2.0", "MIT"]), ("Other-1.0", [])):
+        text = f"/* SPDX-License-Identifier: {tag} */\nint main() {{ return 0; }}"
+        assert [m[0] for m in licences.match(text)] == names
+
+
 def test_near_duplicates_equal_brute_force(spark, odd, empty):
     rng, rows = random.Random(4), []
     for base in range(12):
