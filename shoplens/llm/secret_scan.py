@@ -4,7 +4,6 @@ at the place in the original text that it came from."""
 
 from __future__ import annotations
 
-import base64
 import binascii
 import re
 import zlib
@@ -25,7 +24,11 @@ KINDS = {
 }
 NAMES = re.compile(r"passw|secret|token|api_?key", re.I | re.A)
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+#: Base64 letters of the shortest secret ("token=" and six more).
+BASE64_LEAST = 16
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+#: Runs of base64 letters with nothing but a line break and indentation between them, or one long run.
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]++(?:[\x20\t]*\r?\n[\x20\t]*[A-Za-z0-9+/_-]++)++={0,2}|[A-Za-z0-9+/_-]{%d,}+={0,2}" % BASE64_LEAST)
 MARK = "[SECRET]"
 FOUND = "doc_id long, findings array<struct<kind: string, start: int, end: int, depth: int>>"
 
@@ -37,7 +40,7 @@ def _runs(letters: bytes) -> bytes:
     return bytes(49 if b in letters else 48 for b in range(256))
 
 
-HEX_RUN, BASE64_RUN = _runs(b"0123456789abcdef"), _runs(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-")
+HEX_RUN = _runs(b"0123456789abcdef")
 
 
 def scan(text: str, data: bytes) -> Iterator[tuple[str, int, int]]:
@@ -48,30 +51,26 @@ def scan(text: str, data: bytes) -> Iterator[tuple[str, int, int]]:
             yield from ((kind, m.start(), m.end()) for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least)
 
 
-def _unescape(run: str) -> tuple[str, int] | None:
-    """The text of a run of escapes and the length of one escaped unit."""
-    try:
-        if run[0] == "%":
-            return bytes.fromhex(run.replace("%", "")).decode("utf-8"), 3
-        if run[1] == "u":
-            return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be"), 6
-        return bytes.fromhex(run.replace("\\x", "")).decode("utf-8"), 4
-    except UnicodeDecodeError:
-        return None
+def _unescape(run: str) -> tuple[str, int]:
+    """The text of a run of escapes and the length of one escaped unit. Bytes that are no text become surrogates."""
+    if run[0] == "%":
+        return bytes.fromhex(run.replace("%", "")).decode("utf-8", "surrogateescape"), 3
+    if run[1] == "u":
+        return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "surrogatepass"), 6
+    return bytes.fromhex(run.replace("\\x", "")).decode("utf-8", "surrogateescape"), 4
 
 
 def escaped_layer(text: str) -> tuple[str, Place] | None:
     """The text with its escapes undone, and where its characters were before."""
     out, starts, ends, at = [], [], [], 0
     for m in ESCAPES.finditer(text):
-        if not (plain := _unescape(m[0])):
-            continue
+        plain = _unescape(m[0])
         out.append(text[at : m.start()])
         starts += range(at, m.start())
         ends += range(at + 1, m.start() + 1)
         place = m.start()
         for c in plain[0]:
-            units = len(c.encode("utf-16-be")) // 2 if plain[1] == 6 else len(c.encode("utf-8"))
+            units = len(c.encode("utf-16-be", "surrogatepass")) // 2 if plain[1] == 6 else len(c.encode("utf-8", "surrogateescape"))
             starts.append(place)
             place += units * plain[1]
             ends.append(place)
@@ -86,29 +85,66 @@ def escaped_layer(text: str) -> tuple[str, Place] | None:
 
 
 def _inflate(data: bytes) -> bytes:
-    """Undo gzip and zlib layers around bytes, also of data that unpacks to itself."""
+    """What a gzip or zlib stream holds, up to where it is damaged."""
+    stream, out = zlib.decompressobj(47), []
+    try:
+        for k in range(0, len(data), 64):
+            out.append(stream.decompress(data[k : k + 64]))
+    except zlib.error:
+        pass
+    return b"".join(out)
+
+
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """Bytes and what is left as gzip and zlib layers around them are undone, also of data that unpacks to itself."""
     seen: set[bytes] = set()
-    while data not in seen and (data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 6):
+    while data and data not in seen:
+        yield data
         seen.add(data)
-        try:
-            data = zlib.decompressobj(47).decompress(data)
-        except zlib.error:
-            break
-    return data
+        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 6:
+            data = _inflate(data)
 
 
-def base64_layers(text: str) -> Iterator[tuple[str, Place]]:
-    """Texts that stand in base64, compressed or not; all of such a text comes from its whole string."""
+def _base64_spans(text: str) -> Iterator[tuple[int, int, str]]:
+    """(start, end, letters) of strings that may be base64. The lines of a broken string are equally long, save the
+    last, which may be shorter, and the first, which may have something before it. After full lines only, the first
+    word of the next line counts as the last one."""
     for m in BASE64.finditer(text):
-        body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if body.isalpha() and body[1:].islower():
-            continue
-        try:
-            plain = _inflate(base64.b64decode(body + "=" * (-len(body) % 4))).decode("utf-8")
-        except (binascii.Error, UnicodeDecodeError):
+        lines = [x.span() for x in BASE64_LINE.finditer(text, *m.span())]
+        sizes = [end - start for start, end in lines]
+        first = 0
+        while first < len(lines):
+            last = first + 1
+            while last < len(lines) and sizes[last] == sizes[first]:
+                last += 1
+            stop = last + (last < len(lines) and sizes[last] < sizes[first])
+            for begin in {first, max(0, first - 1)}:
+                letters = "".join(text[a:b] for a, b in lines[begin:stop])
+                if len(letters) >= BASE64_LEAST:
+                    yield lines[begin][0], m.end() if stop == len(lines) else lines[stop - 1][1], letters
+            first = last
+
+
+def base64_layers(text: str) -> Iterator[tuple[str, Place]]:
+    """Texts that stand in base64, compressed or not; all of such a text comes from its whole string. Bytes that
+    are no text stay in it as marks, so that what is readable around them can be scanned."""
+    for start, end, letters in _base64_spans(text):
+        if letters.isalpha() and letters[1:].islower():
             continue
-        if all(c.isprintable() or c.isspace() for c in plain):
-            yield plain, lambda a, b, span=m.span(): span
+        body = letters[: len(letters) - (len(letters) % 4 == 1)].replace("-", "+").replace("_", "/")
+        for plain in _unpacked(binascii.a2b_base64(body + "=" * (-len(body) % 4))):
+            yield plain.decode("utf-8", "replace"), lambda a, b, span=(start, end): span
+
+
+def _outermost(found: dict[tuple[str, int, int], int]) -> list[tuple[str, int, int, int]]:
+    """Findings without those of the same kind and depth inside another: a line of a broken string may show
+    a part of what the whole string holds."""
+    out, reach = [], {}
+    for (kind, start, end), depth in sorted(found.items(), key=lambda f: (f[0][1], -f[0][2])):
+        if not depth or end > reach.get((kind, depth), -1):
+            out.append((kind, start, end, depth))
+            reach[kind, depth] = end
+    return out
 
 
 def findings(text: str) -> list[tuple[str, int, int, int]]:
@@ -126,14 +162,13 @@ def findings(text: str) -> list[tuple[str, int, int, int]]:
         for kind, a, b in scan(layer, data):
             found.setdefault((kind, *place(a, b)), depth)
         inner = [escaped_layer(layer)] if "%" in layer or "\\" in layer else []
-        if b"1" * 20 in data.translate(BASE64_RUN):
-            inner += base64_layers(layer)
+        inner += base64_layers(layer)
         for plain, origin in filter(None, inner):
             if plain and (layer_key := (plain, *place(*origin(0, len(plain))))) not in seen:
                 seen.add(layer_key)
                 work.append((plain, lambda a, b, f=place, g=origin: f(*g(a, b)), depth + 1))
     order = list(KINDS)
-    return sorted(((k, a, b, d) for (k, a, b), d in found.items()), key=lambda x: (x[1], order.index(x[0]), x[2]))
+    return sorted(_outermost(found), key=lambda x: (x[1], order.index(x[0]), x[2]))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

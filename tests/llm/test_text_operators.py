@@ -98,6 +98,30 @@ def test_secrets_are_found_in_plain_sight_and_wrapped(odd, empty):
     assert secret_scan.find_secrets(empty).count() == 0
 
 
+def test_short_broken_and_partly_readable_layers_are_scanned():
+    """The credentials are invented for the test, and so is the damage to the data around them."""
+    import base64
+    import gzip
+
+    short = base64.b64encode(b"token=hunter2").decode()
+    assert secret_scan.findings(f"see {short} there") == [("assign", 4, 4 + len(short), 1)]
+    noise = random.Random(5).randbytes(150).hex(" ").encode()
+    for data in (noise + b"\npassword=hunter2hunter2", gzip.compress(noise + b" password=hunter2hunter2 ")):
+        for width in (76, 64, 10):
+            letters = base64.b64encode(data).decode()
+            for gap in ("\n", "\r\n", "\n    "):
+                lines = gap.join(letters[k : k + width] for k in range(0, len(letters), width))
+                for text in (f"some words\n{lines}\n\nmore words", f"data: {lines}"):
+                    assert [f[0] for f in secret_scan.findings(text)] == ["assign"]
+                    assert secret_scan.hide(text).replace(secret_scan.MARK, "").strip() in ("some words\n\n\nmore words", "data:")
+    for data in (b"\x00\x01password=hunter2hunter2\x00", b"\xff\xfe password=hunter2hunter2 \xe9"):
+        escaped = "".join(f"%{b:02X}" for b in data)
+        for wrapped in (base64.b64encode(data).decode(), escaped):
+            assert [f[0] for f in secret_scan.findings(f"see {wrapped} there")] == ["assign"]
+    cut = gzip.compress(noise + b" password=hunter2hunter2 " + noise)[:-12] + b"broken off"
+    assert [f[0] for f in secret_scan.findings(base64.b64encode(cut).decode())] == ["assign"]
+
+
 def test_licences_need_their_sentences_in_order(odd, empty):
     notice = "Some heading\nLicensed under the Apache License, Version 2.0."
     assert [(m[0], notice[m[1] : m[2]]) for m in licences.match(notice)] == [("Apache-2.0", "Licensed under the Apache License, Version 2.0")]
