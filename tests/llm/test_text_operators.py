@@ -192,6 +192,21 @@ def test_passages_are_found_and_cut(spark, odd, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_passages_with_a_quarter_of_their_words_changed(spark):
+    shared = prose(60, 90).split()
+    for first in range(4):
+        fuzzy = [w if k % 4 != first else f"other{k}" for k, w in enumerate(shared)]
+        rows = [(1, prose(61) + " " + " ".join(shared) + " " + prose(62), "en", None), (2, prose(63) + " " + " ".join(fuzzy) + " " + prose(64), "en", None)]
+        (row,) = passages.repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+        assert (row.doc_id, row.source_ids) == (2, [1]) and abs(row.begin - 80) < 5 and abs(row.end - 170) < 5
+    rng = random.Random(6)
+    for _ in range(300):
+        changed = {*rng.sample(range(45), 11)}
+        text = " ".join(w if k not in changed else f"other{k}" for k, w in enumerate(shared[:45]))
+        (a, x), (b, y) = passages.seeds(" ".join(shared[:45]).encode()), passages.seeds(text.encode())
+        assert len({*zip(a.tolist(), x.tolist())} & {*zip(b.tolist(), y.tolist())}) >= 5
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in rng.normal(size=8) * rng.choice([0.1, 1, 3])]) for i in range(300)]
