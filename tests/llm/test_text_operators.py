@@ -207,6 +207,16 @@ def test_passages_with_a_quarter_of_their_words_changed(spark):
         assert len({*zip(a.tolist(), x.tolist())} & {*zip(b.tolist(), y.tolist())}) >= 5
 
 
+def test_passages_whose_seeds_also_stand_alone_in_earlier_documents(spark):
+    shared, texts = prose(70, 60).split(), []
+    for shape in passages.SHAPES:
+        for at in range(60 - shape[-1]):
+            texts.append(" ".join([prose(len(texts) + 100, 20), *(shared[at + k] if k in shape else f"gap{k}" for k in range(shape[-1] + 1)), prose(len(texts) + 300, 20)]))
+    rows = [(k, text, "en", None) for k, text in enumerate(texts)] + [(k, f"{prose(k)} {' '.join(shared)} {prose(k + 1)}", "en", None) for k in (200, 300)]
+    (row,) = passages.repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert (row.doc_id, row.source_ids) == (300, [200]) and abs(row.begin - 80) < 3 and abs(row.end - 140) < 3
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in rng.normal(size=8) * rng.choice([0.1, 1, 3])]) for i in range(300)]
