@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import licences, packing, passages, perplexity, quality_rules, secret_scan, shingle_join, toxicity, vector_search, word_bpe
+from shoplens.llm import exact_copies, filter_audit, licences, packing, passages, perplexity, quality_rules, secret_scan, shingle_join, toxicity
+from shoplens.llm import vector_codes, vector_search, word_bpe
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -83,3 +84,19 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Passages that a document shares with an earlier one."""
     return passages.repeated_passages(documents(spark, tables))
+
+
+def exact_copies_of_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """For every document, the one that stays of those with its text, and how many they are."""
+    return exact_copies.find_copies(documents(spark, tables))
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What five filters remove from the documents of each language, step by step, in all 120 orders."""
+    return filter_audit.audit(filter_audit.judged(documents(spark, tables), spark.read.parquet(f"{tables}/labels.parquet")))
+
+
+def compressed_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding as eight codes of four bits, with its error, that of its label, and a digest of the codebooks."""
+    codes, books = vector_codes.compress(spark.read.parquet(f"{tables}/embeddings.parquet"))
+    return codes.withColumn("codebooks_sha256", F.sha2(F.lit(vector_codes.numbers(books)), 256))
