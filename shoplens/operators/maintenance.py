@@ -5,13 +5,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.config import DEFAULT_CONFIG, RunConfig
 from shoplens.functions import elapsed_days
 from shoplens.functions.expressions import MONEY
-from shoplens.operators.orders import order_labels, running_total, segment_at_order
+from shoplens.operators.orders import order_labels, order_sequence, running_total, segment_at_order
 
 
 def assert_unique_keys(batch: DataFrame, key: Sequence[str] | str) -> None:
@@ -46,52 +46,39 @@ def schema_sync(target: DataFrame, batch: DataFrame) -> DataFrame:
 SEED_COLUMNS = ("order_date", "order_id", "customer_order_number", "customer_running_total", "order_total")
 
 
-def sequence_seeds(stored: DataFrame, users: DataFrame, cutoff) -> DataFrame:
-    """For each touched buyer, the last stored order before ``cutoff`` (one row per buyer).
+def sequence_seeds(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """For each buyer of ``rebuilt`` orders, the last stored order before the first of them (one row per buyer).
 
-    ``max_by`` aggregates map-side, so a buyer with a long history costs one partial
-    row per task rather than a sort of the whole history.
+    Stored versions of the rebuilt orders themselves don't count, wherever they stand. ``max_by`` combines map-side,
+    so a buyer with a long history costs one partial row per task rather than a sort of the whole history.
     """
-    earlier = stored.where(F.col("order_date") < F.lit(cutoff)).join(users, "user_id", "left_semi")
-    last = F.max_by(F.struct(*SEED_COLUMNS), F.struct("order_date", "order_id"))
-    return earlier.groupBy("user_id").agg(last.alias("_seed")).select(
-        "user_id",
-        F.col("_seed.order_date").alias("_seed_date"),
-        F.col("_seed.customer_order_number").alias("_seed_number"),
-        F.col("_seed.customer_running_total").alias("_seed_total"),
-        F.col("_seed.order_total").alias("_seed_value"),
-    )
+    place = F.struct("order_date", "order_id")
+    starts = rebuilt.groupBy("user_id").agg(F.min(place).alias("_start"))
+    earlier = stored.select("user_id", *SEED_COLUMNS).join(starts, "user_id").where(place < F.col("_start"))
+    earlier = earlier.join(rebuilt.select("order_id"), "order_id", "left_anti")
+    last = F.max_by(F.struct(*SEED_COLUMNS), place)
+    return earlier.groupBy("user_id").agg(last.alias("_seed"))
 
 
 def continue_sequence(rollup: DataFrame, seeds: DataFrame | None, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Order sequence columns for a slice of orders, continuing each buyer's stored history.
 
-    With no seeds the sequence restarts inside the slice (what a slice-only window gives).
+    The slice is numbered by itself, then each buyer's seed is added. With no seeds the sequence restarts inside the
+    slice (what a slice-only window gives).
     """
-    by_user = Window.partitionBy("user_id").orderBy("order_date", "order_id")
-    running = by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = rollup if seeds is None else rollup.join(seeds, "user_id", "left")
-    if seeds is None:
-        df = df.withColumns(
+    seq = order_sequence(rollup)
+    if seeds is not None:
+        number, before = F.col("customer_order_number"), F.col("_seed.customer_running_total").cast(MONEY)
+        first, so_far = number == 1, F.coalesce(F.col("_seed.customer_order_number"), F.lit(0)) + number
+        previous_date = F.when(first, F.col("_seed.order_date")).otherwise(F.col("previous_order_date"))
+        seq = seq.join(seeds, "user_id", "left").withColumns(
             {
-                "_seed_date": F.lit(None).cast("timestamp"),
-                "_seed_number": F.lit(None).cast("long"),
-                "_seed_total": F.lit(None).cast("double"),
-                "_seed_value": F.lit(None).cast("double"),
+                "customer_order_number": so_far,
+                "customer_running_orders": so_far,
+                "customer_running_total": running_total(before, F.col("customer_running_total").cast(MONEY)).cast("double"),
+                "previous_order_date": previous_date,
+                "previous_order_value": F.when(first, F.col("_seed.order_total")).otherwise(F.col("previous_order_value")),
+                "days_since_previous_order": elapsed_days(previous_date, F.col("order_date")),
             }
-        )
-    rn = F.row_number().over(by_user)
-    first = rn == 1
-    number = F.coalesce(F.col("_seed_number"), F.lit(0)) + rn
-    total = running_total(F.col("_seed_total").cast(MONEY), F.sum(F.col("order_total").cast(MONEY)).over(running))
-    seq = df.withColumns(
-        {
-            "customer_order_number": number.cast("long"),
-            "customer_running_total": total.cast("double"),
-            "customer_running_orders": number.cast("long"),
-            "previous_order_date": F.when(first, F.col("_seed_date")).otherwise(F.lag("order_date").over(by_user)),
-            "previous_order_value": F.when(first, F.col("_seed_value")).otherwise(F.lag("order_total").over(by_user)),
-        }
-    ).drop("_seed_date", "_seed_number", "_seed_total", "_seed_value")
-    seq = seq.withColumn("days_since_previous_order", elapsed_days(F.col("previous_order_date"), F.col("order_date")))
+        ).drop("_seed")
     return seq.transform(lambda d: segment_at_order(d, cfg)).transform(lambda d: order_labels(d, cfg))

@@ -5,7 +5,7 @@ the next state back, so it can be repeated or resumed after a failure."""
 from __future__ import annotations
 
 import os
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 
 from shoplens.config import DEFAULT_CONFIG, RunConfig, utc
 from shoplens.operators import customers, enrich, history, maintenance, orders, products, reports, revenue, staging
+from shoplens.plans import journal
 from shoplens.plans.models import ShopModels
-from shoplens.plans.storage import replace_table, table_exists, upsert_partitions, write_table
+from shoplens.plans.storage import finish_upsert, replace_table, table_exists, upsert_partitions, write_table
 from shoplens.sources import read_source, run_folder
 
 ORDER_PARTITION = "order_date_part"
 DAILY_PARTITION = "revenue_date_part"
 FACT_SORT = ("user_id", "order_status")
-# Partition grain of the stored facts. A month keeps partitions large on a few years of
-# data; "day" suits a table that receives millions of orders a day.
+#: Partition grain of the stored facts: "day", "month" or "year". A month keeps files large on a few years of
+#: data; "day" suits a table that receives millions of orders a day.
 PARTITION_GRAIN = "month"
 
 
@@ -30,6 +31,11 @@ def partition_value(ts_or_date: str, grain: str = PARTITION_GRAIN):
     return F.to_date(F.date_trunc(grain, F.col(ts_or_date)))
 
 
+def _first_day(day: date, grain: str) -> date:
+    """``partition_value`` of a single date."""
+    return {"day": day, "month": day.replace(day=1), "year": day.replace(month=1, day=1)}[grain]
+
+
 def _new_path(base: str, label: str) -> str:
     """A fresh staging folder beside (never inside) the table at ``base``."""
     parent, name = os.path.split(base.rstrip("/"))
@@ -54,6 +60,21 @@ def latest_value(df: DataFrame, col: str):
     return df.agg(F.max(col)).first()[0]
 
 
+def rebuild_orders(
+    spark: SparkSession, path: str, rollup: DataFrame, label: str, cfg: RunConfig = DEFAULT_CONFIG, carry_history: bool = True
+) -> DataFrame:
+    """Upsert these orders into the stored order fact, numbered on from each buyer's stored earlier ones.
+
+    ``rollup`` must hold all later orders of its buyers too. Returns the rows as upserted.
+    """
+    slice_ = write_table(rollup, _new_path(path, f"{label}-slice"))
+    seeds = maintenance.sequence_seeds(spark.read.parquet(path), slice_) if carry_history else None
+    batch = write_table(stored_fct_orders(maintenance.continue_sequence(slice_, seeds, cfg)), _new_path(path, f"{label}-batch"))
+    # order ids are unique in the batch: it is grouped by order_id
+    upsert_partitions(spark, path, batch, "order_id", ORDER_PARTITION, _new_path(path, label), FACT_SORT, check_keys=False)
+    return batch
+
+
 def incremental_orders(
     spark: SparkSession, path: str, m: ShopModels, cfg: RunConfig = DEFAULT_CONFIG, carry_history: bool = True
 ) -> DataFrame:
@@ -63,22 +84,24 @@ def incremental_orders(
     rebuilt from the sources. Their sequence columns continue from each buyer's last
     stored order before the cutoff; ``carry_history=False`` restarts them inside the slice
     instead. Only the date partitions touched are rewritten. An empty or missing target
-    gets a full build.
+    gets a full build. The cutoff is noted in the table's journal before anything is
+    written: if a run stops midway, the next one starts from the same cutoff, not from
+    what the stopped one has left.
     """
     if not table_exists(spark, path):
         return build_fct_orders_table(spark, path, m)
-    target = spark.read.parquet(path)
-    latest = latest_value(target, "order_date")
-    if latest is None:
-        return build_fct_orders_table(spark, path, m)
-    cutoff = latest - timedelta(days=cfg.lookback_days)
-    recent = F.col("order_date") >= F.lit(cutoff)
+    finish_upsert(spark, path, ORDER_PARTITION)
+    cutoff = journal.unfinished(spark, path).get("cutoff_micros")
+    if cutoff is None:
+        latest = spark.read.parquet(path).agg(F.unix_micros(F.max("order_date"))).first()[0]
+        if latest is None:
+            return build_fct_orders_table(spark, path, m)
+        cutoff = latest - timedelta(days=cfg.lookback_days) // timedelta(microseconds=1)
+        journal.note(spark, path, cutoff_micros=cutoff)
+    recent = F.col("order_date") >= F.timestamp_micros(F.lit(cutoff))
     rollup = orders.order_rollup(m.stage_orders.where(recent), m.order_items_enriched.where(recent))
-    seeds = maintenance.sequence_seeds(target, rollup.select("user_id").distinct(), cutoff) if carry_history else None
-    batch = stored_fct_orders(maintenance.continue_sequence(rollup, seeds, cfg))
-    # order ids are unique in the batch: it is grouped by order_id
-    return upsert_partitions(spark, path, batch, "order_id", ORDER_PARTITION, _new_path(path, "orders"), FACT_SORT,
-                             check_keys=False)
+    rebuild_orders(spark, path, rollup, "orders", cfg, carry_history)
+    return spark.read.parquet(path)
 
 
 # ------------------------------------------------------------------ daily revenue
@@ -93,38 +116,45 @@ def build_daily_table(spark: SparkSession, path: str, fct: DataFrame) -> DataFra
     return write_table(stored_daily(revenue.fct_daily_revenue(fct)), path, DAILY_PARTITION, ("revenue_date",))
 
 
+def refresh_days(spark: SparkSession, path: str, fct: DataFrame, days: list[date]) -> DataFrame:
+    """Re-derive the stored daily fact after the orders of some days have changed.
+
+    Only those days are summed up again. Moving averages, last year's values and the status are then derived for all
+    stored days, one row each, since a new day also shifts what stands 365 rows before a later one. Rows that differ
+    from the stored ones are upserted; partitions without such a row keep their files.
+    """
+    stored = spark.read.parquet(path)
+    months = F.col(ORDER_PARTITION).isin(sorted({_first_day(d, PARTITION_GRAIN) for d in days}))
+    changed = fct.where(months & F.to_date("order_date").isin(days))
+    fresh = revenue.daily_ratios(revenue.daily_rollup(changed))
+    others = stored.where(~F.col("revenue_date").isin(days)).select(*fresh.columns)
+    rows = stored_daily(revenue.daily_windows(fresh.unionByName(others))).select(*stored.columns)
+    differing = write_table(rows.subtract(stored), _new_path(path, "daily-batch"))
+    return upsert_partitions(spark, path, differing, "revenue_date", DAILY_PARTITION, _new_path(path, "daily"), ("revenue_date",))
+
+
 def incremental_daily_revenue(
     spark: SparkSession, path: str, fct: DataFrame, cfg: RunConfig = DEFAULT_CONFIG, carry_history: bool = True
 ) -> DataFrame:
     """Refresh the stored daily fact from the order fact with a lookback, upserting by day.
 
     Days on or after (latest stored ``revenue_date`` - ``cfg.lookback_days``) are rebuilt.
-    Their row-ordered windows reach back into the 365 stored days before the cutoff, so
-    moving averages and year-ago values stay continuous; ``carry_history=False`` windows
-    the slice alone.
+    Their row-ordered windows reach back into the stored days, so moving averages and
+    year-ago values stay continuous; ``carry_history=False`` windows the slice alone.
     """
     if not table_exists(spark, path):
         return build_daily_table(spark, path, fct)
-    target = spark.read.parquet(path)
-    latest = latest_value(target, "revenue_date")
+    finish_upsert(spark, path, DAILY_PARTITION)
+    latest = latest_value(spark.read.parquet(path), "revenue_date")
     if latest is None:
         return build_daily_table(spark, path, fct)
     cutoff = latest - timedelta(days=cfg.lookback_days)
-    fresh = revenue.daily_ratios(revenue.daily_rollup(fct.where(F.to_date("order_date") >= F.lit(cutoff))))
-    rows = fresh
+    recent = fct.where((F.col(ORDER_PARTITION) >= F.lit(_first_day(cutoff, PARTITION_GRAIN))) & (F.to_date("order_date") >= F.lit(cutoff)))
     if carry_history:
-        # the windows look back at most 365 rows: take those stored days as a top-k
-        earlier = (
-            target.where(F.col("revenue_date") < F.lit(cutoff))
-            .orderBy(F.col("revenue_date").desc())
-            .limit(365)
-            .select(*fresh.columns)
-        )
-        rows = fresh.unionByName(earlier)
-    rebuilt = stored_daily(revenue.daily_windows(rows).where(F.col("revenue_date") >= F.lit(cutoff)))
-    return upsert_partitions(
-        spark, path, rebuilt, "revenue_date", DAILY_PARTITION, _new_path(path, "daily"), ("revenue_date",)
-    )
+        # bounded by the days of the lookback and those since
+        return refresh_days(spark, path, fct, [r[0] for r in recent.select(F.to_date("order_date")).distinct().collect()])
+    rebuilt = write_table(stored_daily(revenue.fct_daily_revenue(recent)), _new_path(path, "daily-batch"))
+    return upsert_partitions(spark, path, rebuilt, "revenue_date", DAILY_PARTITION, _new_path(path, "daily"), ("revenue_date",))
 
 
 # ------------------------------------------------------------------ schema sync

@@ -1,9 +1,8 @@
 """Stored tables on plain Parquet: partition-wise upserts and whole-table replacement.
 
-Parquet has no ``MERGE``; an upsert instead rewrites only the partitions it touches.
-The new content of those partitions is staged in the run's own folder first (Spark
-cannot overwrite a path it is reading), then written over the target with dynamic
-partition overwrite, so untouched partitions are never rewritten.
+Parquet has no ``MERGE``; an upsert instead rewrites only the partitions it touches. Their new content is staged in
+the run's own folder first, noted in the table's journal, and then written over the target. If that stops midway,
+the next run writes the staged content again before it does anything else.
 """
 
 from __future__ import annotations
@@ -14,6 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators.maintenance import assert_unique_keys
+from shoplens.plans import journal
+from shoplens.sources import partitioned_write
+
+#: Hidden folder of a table with the partitions in which each key was ever stored.
+KEY_PLACES = "_keys"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -24,16 +28,46 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_table(df: DataFrame, path: str, partition_col: str | None = None, sort_by: tuple[str, ...] = ()) -> DataFrame:
-    """Replace the whole table at ``path``; a date-partitioned table is range-partitioned first."""
+    """Replace the whole table at ``path`` and return it as stored."""
     if partition_col:
-        keys = (partition_col, *sort_by)
-        df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-        df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        partitioned_write(df, path, partition_col, sort_by)
     else:
         df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def key_places(spark: SparkSession, path: str, batch: DataFrame, key: str, partition_col: str) -> DataFrame:
+    """(key, partition) for every partition that may hold a key of ``batch``.
+
+    The places are kept sorted by key, so a batch of neighbouring keys, as recent orders are, reads a small part of
+    them and nothing of the table. They are collected from the table once, when it gets its first upsert.
+    """
+    places = os.path.join(path, KEY_PLACES)
+    if not table_exists(spark, places):
+        stored = spark.read.parquet(path).select(key, F.col(partition_col).alias("place"))
+        stored.repartitionByRange(key).sortWithinPartitions(key).write.mode("overwrite").parquet(places)
+    least, most = batch.agg(F.min(key), F.max(key)).first()
+    near = spark.read.parquet(places).where(F.col(key).between(F.lit(least), F.lit(most)))
+    return near.join(batch.select(key), key, "left_semi")
+
+
+def finish_upsert(spark: SparkSession, path: str, partition_col: str) -> None:
+    """Write the partitions that an earlier upsert of this table has staged, if it stopped before its end."""
+    staged = journal.unfinished(spark, path).get("staged")
+    if staged:
+        _publish(spark, path, partition_col, **staged)
+        journal.note(spark, path, staged=None)
+
+
+def _publish(spark: SparkSession, path: str, partition_col: str, folder: str, emptied: list[str], sort_by: list[str]) -> None:
+    """Replace the staged partitions, and those left without rows by an empty file."""
+    staged = spark.read.parquet(folder)
+    partitioned_write(staged, path, partition_col, tuple(sort_by), "replace_partitions")
+    nothing = spark.createDataFrame([], staged.drop(partition_col).schema)
+    for value in emptied:
+        nothing.write.mode("overwrite").parquet(os.path.join(path, f"{partition_col}={value}"))
+
+
 def upsert_partitions(
     spark: SparkSession,
     path: str,
@@ -46,41 +80,35 @@ def upsert_partitions(
 ) -> DataFrame:
     """Upsert ``batch`` by ``key`` into the partitioned table at ``path``.
 
-    Touched partitions are those of the batch rows plus the stored partitions of batch
-    keys whose partition value moved. Their new content is the stored rows without the
-    batch keys plus the batch. A touched partition left with no rows is replaced by an
-    empty file. Rerunning with the same batch leaves the same table. ``check_keys=False``
-    skips the duplicate-key check for batches whose keys are unique by construction.
+    Touched are the partitions of the batch rows and those where their keys were stored before. Their new content is
+    the stored rows without the batch keys, and the batch. ``batch`` is read several times, so it should come from
+    storage. Rerunning with the same batch leaves the same table, also after a failure at any point; ``staging`` must
+    be a new folder and is needed until the upsert has ended. ``check_keys=False`` skips the check for repeated keys
+    where they are unique by construction.
     """
+    finish_upsert(spark, path, partition_col)
     if check_keys:
         assert_unique_keys(batch, key)
     target = spark.read.parquet(path)
     batch = batch.select(*target.columns)
-    in_batch = batch.select(partition_col, F.lit(True).alias("_in_batch"))
-    moved_from = target.join(batch.select(key), key, "left_semi").select(partition_col, F.lit(False).alias("_in_batch"))
-    # the touched partition values: bounded by the number of dates in the batch
-    seen = in_batch.unionByName(moved_from).groupBy(partition_col).agg(F.bool_or("_in_batch").alias("b")).collect()
-    touched = [r[0] for r in seen]
-    if not touched:
-        return target
-    only_moved = [r[0] for r in seen if not r[1]]
-    kept = target.where(F.col(partition_col).isin(touched)).join(batch.select(key), key, "left_anti")
-    merged = kept.unionByName(batch)
-    # hashing on the partition and sort keys spreads a busy date over several tasks
-    merged.repartition(partition_col, *sort_by).sortWithinPartitions(partition_col, *sort_by).write.mode(
-        "overwrite"
-    ).partitionBy(partition_col).parquet(staging)
-    staged = spark.read.parquet(staging).select(*target.columns)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
-    if only_moved:
-        present = {r[0] for r in staged.where(F.col(partition_col).isin(only_moved)).select(partition_col)
-                   .distinct().collect()}
-        empty_schema = spark.read.parquet(path).drop(partition_col).schema
-        for value in only_moved:
-            if value not in present:
-                spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(
-                    os.path.join(path, f"{partition_col}={value}")
-                )
+    places = key_places(spark, path, batch, key, partition_col).select(key, "place")
+    new_places = batch.select(key, F.col(partition_col).alias("place"))
+    # bounded by the number of dates: one row per partition value, true where the batch has rows
+    seen = new_places.select("place", F.lit(True).alias("filled")).unionByName(places.select("place", F.lit(False).alias("filled")))
+    touched = seen.groupBy("place").agg(F.bool_or("filled")).collect()
+    if touched:
+        kept = target.where(F.col(partition_col).isin([r[0] for r in touched])).join(batch.select(key), key, "left_anti")
+        partitioned_write(kept.unionByName(batch), staging, partition_col, sort_by)
+        only_left = [r[0] for r in touched if not r[1]]
+        if only_left:
+            staged = spark.read.parquet(staging).where(F.col(partition_col).isin(only_left)).select(partition_col)
+            only_left = sorted(set(only_left) - {r[0] for r in staged.distinct().collect()})
+        # places first: if the run stops now, they only name partitions too many
+        new_places.join(places, [key, "place"], "left_anti").sortWithinPartitions(key).write.mode("append").parquet(os.path.join(path, KEY_PLACES))
+        staged = {"folder": staging, "emptied": [str(v) for v in only_left], "sort_by": list(sort_by)}
+        journal.note(spark, path, staged=staged)
+        _publish(spark, path, partition_col, **staged)
+    journal.note(spark, path, ended=True)
     return spark.read.parquet(path)
 
 

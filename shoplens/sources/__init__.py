@@ -2,13 +2,12 @@
 
 from shoplens.sources.readers import load_lookup, read_source, read_sources, validate_source_schemas
 from shoplens.sources.schemas import SOURCE_SCHEMAS
-from shoplens.sources.writers import partitioned_write, publish, run_folder, storage_root
+from shoplens.sources.writers import partitioned_write, run_folder, storage_root
 
 __all__ = [
     "SOURCE_SCHEMAS",
     "load_lookup",
     "partitioned_write",
-    "publish",
     "read_source",
     "read_sources",
     "run_folder",

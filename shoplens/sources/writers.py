@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -35,29 +36,26 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return os.path.join(storage_root(spark), "runs", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def publish(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the table read back."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def partitioned_write(
     df: DataFrame,
     path: str,
     partition_col: str,
     sort_by: tuple[str, ...] = (),
     mode: str = "overwrite",
+    observe: Observation | None = None,
+    metrics: Sequence[Column] = (),
 ) -> None:
     """Write ``df`` partitioned by ``partition_col``, rows sorted inside each file by ``sort_by``.
 
-    Rows are range-partitioned on (partition value, sort columns): a busy date is split over
-    several tasks instead of landing in one, each task writes a contiguous key range, and
-    sorting inside it keeps Parquet min/max statistics tight for ``sort_by`` filters. With
-    dynamic partition overwrite only the partitions present in ``df`` are replaced.
+    The rows of a partition value meet in one task, unless they are too many for it: then adaptive execution
+    splits them by size, and it joins small values into one task. No sampling run is needed. Sorting keeps the
+    Parquet statistics of ``sort_by`` tight. In mode ``overwrite`` the whole table is replaced; ``replace_partitions``
+    replaces only the values that ``df`` has. ``metrics`` are counted on the way by ``observe``.
     """
-    keys = (partition_col, *sort_by)
-    out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    out.write.mode(mode).partitionBy(partition_col).parquet(path)
+    rows = df.hint("rebalance", partition_col).sortWithinPartitions(partition_col, *sort_by)
+    if observe:
+        rows = rows.observe(observe, *metrics)
+    writer = rows.write.mode("overwrite")
+    if mode == "replace_partitions":
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(partition_col).parquet(path)

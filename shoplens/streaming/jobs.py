@@ -23,8 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.config import DEFAULT_CONFIG, RunConfig
-from shoplens.operators import clickstream, orders, revenue, staging
-from shoplens.operators.staging import date_window
+from shoplens.operators import clickstream, staging
 from shoplens.plans import refresh
 from shoplens.plans.models import ShopModels
 from shoplens.plans.storage import table_exists, upsert_partitions, write_table
@@ -150,6 +149,8 @@ def stream_session_rollup(
 
     writer = events.writeStream.option("checkpointLocation", os.path.join(out, "_checkpoints", "session_rollup")).foreachBatch(upsert)
     _run(writer, trigger)
+    if not table_exists(spark, table):  # no event had a session yet
+        return clickstream.session_summary(staging.stage_events(spark.createDataFrame([], SOURCE_SCHEMAS["web_events"]), cfg))
     return spark.read.parquet(table).drop("session_bucket")
 
 
@@ -254,12 +255,12 @@ def stream_orders_to_fct(
     """Maintain the order fact (and optionally daily revenue) from arriving order headers.
 
     Each micro-batch is first logged under its batch id in ``out/arrived_orders`` (a
-    replay overwrites its own log). The orders of the buyers it touches are rebuilt from
-    every arrived header plus the whole line, product and user tables, and upserted by
-    ``order_id``: a late order renumbers its buyer's later orders too. With
-    ``maintain_daily``, the days those orders fall on are re-derived from the stored
-    fact, and every later stored day is re-windowed, since 7/30-row means and the
-    365-row lag count rows.
+    replay overwrites its own log). The orders it brings and the later orders of their
+    buyers are rebuilt from the arrived headers plus the whole line, product and user
+    tables, numbered on from each buyer's stored earlier orders, and upserted by
+    ``order_id``. A header that arrives again counts for the buyer and the time that it
+    had before, too. With ``maintain_daily``, the days of all those orders are re-derived
+    from the stored fact.
     """
     arrived_dir = os.path.join(out, "arrived_orders")
     fct_path = os.path.join(out, "fct_orders")
@@ -268,21 +269,28 @@ def stream_orders_to_fct(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_path(arrived_dir, batch_id))
-        arrived = latest_headers(spark.read.schema(SOURCE_SCHEMAS["shop_orders"]).parquet(arrived_dir))
-        touched_users = spark.read.parquet(_batch_path(arrived_dir, batch_id)).select("user_id").distinct()
-        m = ShopModels(spark, location, cfg, raw={"shop_orders": arrived.join(touched_users, "user_id", "left_semi")})
-        rebuilt = refresh.stored_fct_orders(m.fct_orders)
+        versions = spark.read.schema(SOURCE_SCHEMAS["shop_orders"]).parquet(arrived_dir)
+        days = None
         if not table_exists(spark, fct_path):
-            write_table(rebuilt, fct_path, refresh.ORDER_PARTITION, refresh.FACT_SORT)
-            touched_days = None
+            refresh.build_fct_orders_table(spark, fct_path, ShopModels(spark, location, cfg, raw={"shop_orders": latest_headers(versions)}))
         else:
-            before = spark.read.parquet(fct_path).join(touched_users, "user_id", "left_semi").select("order_date")
-            touched_days = rebuilt.select("order_date").unionByName(before)
-            touched_days = touched_days.agg(F.min(F.to_date("order_date"))).first()[0]
-            upsert_partitions(spark, fct_path, rebuilt, "order_id", refresh.ORDER_PARTITION,
-                              f"{fct_path}__staging/{batch_id}", refresh.FACT_SORT)
+            refresh.finish_upsert(spark, fct_path, refresh.ORDER_PARTITION)
+            brought = spark.read.parquet(_batch_path(arrived_dir, batch_id)).select("order_id").distinct()
+            touched = versions.join(brought, "order_id", "left_semi")
+            since = touched.groupBy("user_id").agg(F.min("created_at").alias("_since"))
+            later = latest_headers(versions).join(since, "user_id").where(F.col("created_at") >= F.col("_since")).drop("_since")
+            m = ShopModels(spark, location, cfg, raw={"shop_orders": later})
+            rebuilt = refresh.rebuild_orders(spark, fct_path, m.order_rollup, f"batch-{batch_id}", cfg)
+            if maintain_daily:
+                dates = rebuilt.select(F.to_date("order_date").alias("d")).unionByName(touched.select(F.to_date("created_at").alias("d")))
+                # bounded by the number of dates
+                days = [r.d for r in dates.distinct().collect()]
         if maintain_daily:
-            _refresh_daily(spark, fct_path, daily_path, touched_days, batch_id)
+            fct = spark.read.parquet(fct_path)
+            if days is None or not table_exists(spark, daily_path):
+                refresh.build_daily_table(spark, daily_path, fct)
+            else:
+                refresh.refresh_days(spark, daily_path, fct, days)
 
     writer = headers.writeStream.option("checkpointLocation", os.path.join(out, "_checkpoints", "orders")).foreachBatch(apply)
     _run(writer, trigger)
@@ -291,25 +299,6 @@ def stream_orders_to_fct(
     return fct, daily
 
 
-def _refresh_daily(spark: SparkSession, fct_path: str, daily_path: str, since, batch_id: int) -> None:
-    """Re-derive stored daily revenue from the stored order fact for days on or after ``since``."""
-    fct = spark.read.parquet(fct_path)
-    if since is None or not table_exists(spark, daily_path):
-        write_table(refresh.stored_daily(revenue.fct_daily_revenue(fct)), daily_path, refresh.DAILY_PARTITION,
-                    ("revenue_date",))
-        return
-    fresh = revenue.daily_ratios(revenue.daily_rollup(fct.where(F.to_date("order_date") >= F.lit(since))))
-    stored = spark.read.parquet(daily_path)
-    earlier = (
-        stored.where(F.col("revenue_date") < F.lit(since)).orderBy(F.col("revenue_date").desc()).limit(365)
-        .select(*fresh.columns)
-    )
-    rebuilt = refresh.stored_daily(revenue.daily_windows(fresh.unionByName(earlier)).where(
-        F.col("revenue_date") >= F.lit(since)))
-    upsert_partitions(spark, daily_path, rebuilt, "revenue_date", refresh.DAILY_PARTITION,
-                      f"{daily_path}__staging/{batch_id}", ("revenue_date",))
-
-
 # ------------------------------------------------------------------ query entry points
 
 
