@@ -1,17 +1,18 @@
 """Type-2 product history: versions with ``[valid_from, valid_to)`` validity.
 
-Each snapshot run is one full outer join of the open versions with the current
-rows on the product key; closed versions pass through untouched. Runs are
-idempotent: repeating a run with the same input and ``as_of`` changes nothing.
+Any number of extracts is applied in one pass: a product's rows are numbered by extract, runs of extracts that hold the
+product are told apart, and versions start inside them. Open versions of the stored history take part as rows before
+the first extract; closed ones pass through untouched. Repeating a run with the same input and time changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+
 from shoplens.functions import safe_div
 from shoplens.sources.schemas import struct_of
 
@@ -32,88 +33,94 @@ UPDATED_AT_SCHEMA = struct_of(
 
 
 def catalogue_rows(products: DataFrame) -> DataFrame:
-    """Raw catalogue rows (extract or current) renamed to history columns, one row per product."""
+    """Raw catalogue rows renamed to history columns, one row per product and, in extracts, per extract time."""
+    taken_at = [F.col("extracted_at").alias("_as_of")] if "extracted_at" in products.columns else []
     return products.select(
         F.col("id").alias("product_id"), F.col("name").alias("product_name"), "category", "brand", "cost",
-        "retail_price", "department", "sku", "distribution_center_id",
-    ).dropDuplicates(["product_id"])
+        "retail_price", "department", "sku", "distribution_center_id", *taken_at,
+    ).dropDuplicates(["product_id", *(["_as_of"] if taken_at else [])])
 
 
-def _changed(cols: Sequence[str]):
-    cond = None
-    for c in cols:
-        diff = ~F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}"))
-        cond = diff if cond is None else (cond | diff)
-    return cond
+def _apply(
+    history: DataFrame,
+    rows: DataFrame,
+    times: Sequence[datetime],
+    key: str,
+    begins: Callable[[WindowSpec], Column],
+    time: str,
+    close_deleted: bool = True,
+) -> DataFrame:
+    """``history`` after the extracts taken at ``times`` (ascending), whose rows carry their time as ``_as_of``.
 
+    ``begins`` says which rows start a version, given a window over the rows of one product in one run of extracts
+    that hold it; ``time`` is the column that a version starts at. Versions end where the next one starts, or at the
+    first extract without the product.
+    """
+    cols = [c for c in history.columns if c not in ("valid_from", "valid_to")]
+    spark = history.sparkSession
+    # one row per extract
+    runs = spark.createDataFrame(
+        [(i + 1, t, later) for i, (t, later) in enumerate(zip(times, [*times[1:], None]))], "_run int, _as_of timestamp, _next timestamp")
+    new = rows.join(F.broadcast(runs), "_as_of").withColumn("_starts_at", F.col(time)).select(*cols, "_run", "_next", "_starts_at")
+    is_open = F.col("valid_to").isNull()
+    held = history.where(is_open).select(
+        *cols, F.lit(0).alias("_run"), F.lit(times[0]).cast("timestamp").alias("_next"), F.col("valid_from").alias("_starts_at"))
+    # a product has one row per extract, so these windows are bounded by the number of extracts
+    by_key = Window.partitionBy(key).orderBy("_run")
+    absent = F.coalesce(F.col("_run") != F.lag("_run").over(by_key) + 1, F.lit(False)) if close_deleted else F.lit(False)
+    present = held.unionByName(new).withColumn("_gap", absent.cast("int")).withColumn("_stay", F.sum("_gap").over(by_key))
+    stay = Window.partitionBy(key, "_stay").orderBy("_run")
+    whole = stay.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = present.withColumn("_begins", begins(stay)).withColumns(
+        {
+            "_replaced": F.min(F.when(F.col("_begins"), F.col("_starts_at"))).over(stay.rowsBetween(1, Window.unboundedFollowing)),
+            "_left": F.last("_next").over(whole) if close_deleted else F.lit(None).cast("timestamp"),
+        }
+    )
+    versions = marked.where("_begins").select(
+        *cols, F.col("_starts_at").alias("valid_from"), F.coalesce("_replaced", "_left").alias("valid_to"))
+    return history.where(~is_open).unionByName(versions)
 
-def scd2_snapshot(
+
+def scd2_snapshots(
     history: DataFrame,
-    current: DataFrame,
-    as_of: datetime,
+    rows: DataFrame,
+    times: Sequence[datetime],
     key: str = "product_id",
     check_cols: Sequence[str] = TRACKED_COLUMNS,
     close_deleted: bool = True,
 ) -> DataFrame:
-    """Apply one snapshot of ``current`` (one row per key) to ``history`` at ``as_of``.
+    """Apply the extracts taken at ``times``; ``rows`` has one row per key and extract, with its time as ``_as_of``.
 
-    A new key opens a version. A NULL-safe change in a checked column closes the open
-    version at ``as_of`` and opens a new one; changes elsewhere are ignored. An open key
-    missing from ``current`` is closed and reopens if it returns.
+    A new key opens a version. A NULL-safe change in a checked column closes the open version and opens a new one;
+    changes elsewhere are ignored. A key missing from an extract is closed there and reopens if it returns.
     """
-    cols = [c for c in history.columns if c not in ("valid_from", "valid_to")]
-    ts = F.lit(as_of).cast("timestamp")
-    closed = history.where(F.col("valid_to").isNotNull())
-    o = history.where(F.col("valid_to").isNull()).alias("o")
-    n = current.select(*cols).alias("n")
-    j = o.join(n, F.col(f"o.{key}") == F.col(f"n.{key}"), "full_outer")
-    has_o, has_n = F.col(f"o.{key}").isNotNull(), F.col(f"n.{key}").isNotNull()
-    changed = has_o & has_n & _changed(check_cols)
-    keep_open = j.where(has_o & has_n & ~_changed(check_cols)).select("o.*")
-    close_now = j.where(changed | (has_o & ~has_n if close_deleted else F.lit(False))).select(
-        *[F.col(f"o.{c}") for c in cols], F.col("o.valid_from"), ts.alias("valid_to")
-    )
-    untouched_absent = j.where(has_o & ~has_n).select("o.*") if not close_deleted else None
-    open_now = j.where(changed | (~has_o & has_n)).select(
-        *[F.col(f"n.{c}") for c in cols], ts.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to")
-    )
-    out = closed.unionByName(keep_open).unionByName(close_now).unionByName(open_now)
-    if untouched_absent is not None:
-        out = out.unionByName(untouched_absent)
-    return out
+    tracked = F.struct(*check_cols)
+    begins = lambda stay: (F.row_number().over(stay) == 1) | ~tracked.eqNullSafe(F.lag(tracked).over(stay))
+    return _apply(history, rows, times, key, begins, "_as_of", close_deleted)
+
+
+def scd2_snapshot(history: DataFrame, current: DataFrame, as_of: datetime, **options) -> DataFrame:
+    """Apply one snapshot of ``current`` (one row per key), taken at ``as_of``."""
+    return scd2_snapshots(history, current.withColumn("_as_of", F.lit(as_of).cast("timestamp")), [as_of], **options)
 
 
-def history_by_updated_at(history: DataFrame, extract: DataFrame, extracted_at: datetime) -> DataFrame:
-    """Apply one extract to a history driven by the source's ``updated_at``.
+def history_by_updated_at(history: DataFrame, extracts: DataFrame, times: Sequence[datetime]) -> DataFrame:
+    """Apply raw catalogue extracts to a history driven by the source's ``updated_at``.
 
-    Rows with NULL ``updated_at`` change nothing. A later ``updated_at`` closes the open
-    version at that time and opens a new one from it, even with no visible change. An
-    open product missing from the extract is closed at ``extracted_at``.
+    Rows with NULL ``updated_at`` change nothing. A later ``updated_at`` closes the open version at that time and opens
+    a new one from it, even with no visible change. An open product missing from an extract is closed at its time.
     """
-    cols = [c for c in history.columns if c not in ("valid_from", "valid_to")]
-    ts = F.lit(extracted_at).cast("timestamp")
-    rows = extract.select(
+    rows = extracts.select(
         F.col("id").alias("product_id"), F.col("name").alias("product_name"), "category", "brand", "cost",
-        "retail_price", "updated_at",
-    ).dropDuplicates(["product_id"])
-    closed = history.where(F.col("valid_to").isNotNull())
-    o = history.where(F.col("valid_to").isNull()).alias("o")
-    n = rows.alias("n")
-    j = o.join(n, F.col("o.product_id") == F.col("n.product_id"), "full_outer")
-    has_o, has_n = F.col("o.product_id").isNotNull(), F.col("n.product_id").isNotNull()
-    new_ts = F.col("n.updated_at")
-    advanced = has_o & has_n & new_ts.isNotNull() & (new_ts > F.col("o.updated_at"))
-    opens = (~has_o & has_n & new_ts.isNotNull()) | advanced
-    keep_open = j.where(has_o & has_n & ~advanced).select("o.*")
-    close_advanced = j.where(advanced).select(*[F.col(f"o.{c}") for c in cols], F.col("o.valid_from"),
-                                              new_ts.alias("valid_to"))
-    close_absent = j.where(has_o & ~has_n).select(*[F.col(f"o.{c}") for c in cols], F.col("o.valid_from"),
-                                                  ts.alias("valid_to"))
-    open_now = j.where(opens).select(*[F.col(f"n.{c}") for c in cols], new_ts.alias("valid_from"),
-                                     F.lit(None).cast("timestamp").alias("valid_to"))
-    return (
-        closed.unionByName(keep_open).unionByName(close_advanced).unionByName(close_absent).unionByName(open_now)
-    )
+        "retail_price", "updated_at", F.col("extracted_at").alias("_as_of"),
+    ).dropDuplicates(["product_id", "_as_of"])
+
+    def begins(stay: WindowSpec) -> Column:
+        latest = F.max("updated_at").over(stay.rowsBetween(Window.unboundedPreceding, -1))
+        return F.coalesce(F.col("updated_at") > latest, F.col("updated_at").isNotNull())
+
+    return _apply(history, rows, times, "product_id", begins, "updated_at")
 
 
 def catalogue_as_of(history: DataFrame, at: datetime) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.config import DEFAULT_CONFIG, RunConfig
@@ -155,13 +155,40 @@ def data_quality_issue_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 @dataclass(frozen=True)
 class DataTest:
+    """A test of one column: ``unique``, ``not_null``, ``relationships`` or ``accepted_range``.
+
+    Only rows for which ``where`` holds are tested. Failures above ``warn_above`` give a warning, and above
+    ``error_above`` an error, unless the severity is ``warn``.
+    """
+
     table: str
     column: str
-    kind: str  # unique, not_null, relationships, accepted_range
+    kind: str
     severity: str = "error"
     parent: tuple[str, str] | None = None
     low: float | None = None
     high: float | None = None
+    where: str | None = None
+    warn_above: int = 0
+    error_above: int = 0
+
+    @property
+    def by_row(self) -> bool:
+        """Whether a row fails by itself, so that failures can be counted while the rows pass by."""
+        return self.kind in ("not_null", "accepted_range")
+
+    def tested(self) -> Column:
+        return flag(F.expr(self.where)) if self.where else F.lit(True)
+
+    def failed(self) -> Column:
+        """The condition under which a row fails a test by row."""
+        c = F.col(self.column)
+        return flag(c.isNull() if self.kind == "not_null" else ~c.between(self.low, self.high))
+
+    def status(self, failures: int) -> str:
+        if self.severity == "error" and failures > self.error_above:
+            return "error"
+        return "warn" if failures > self.warn_above else "pass"
 
 
 DECLARED_TESTS = [
@@ -209,60 +236,63 @@ DECLARED_TESTS = [
 ]
 
 
-def run_data_tests(tables: dict[str, DataFrame], tests=DECLARED_TESTS, fail_on_error: bool = False) -> DataFrame:
-    """Run a suite of declared tests; one row per test with its failure count and status.
+def row_metrics(tests: Sequence[DataTest]) -> list[Column]:
+    """Rows tested and failures of each test by row, to be observed while a table is written."""
+    return [
+        F.count_if(condition).alias(f"{name}_{i}")
+        for i, t in enumerate(tests)
+        for name, condition in (("tested", t.tested()), ("failures", t.tested() & t.failed()))
+    ]
+
+
+def _entries(df: DataFrame, table: str, tests: Sequence[DataTest]) -> DataFrame | None:
+    """What one table tells about the tests: (test, key, rows, failures, parents), several entries from one scan."""
 
-    Not-null and range tests of one table share one scan (a single aggregate of
-    conditional counts); unique and relationship tests are one aggregation or anti-join
-    each. With ``fail_on_error`` the call raises when any test has status ``error``.
+    def entry(number, condition, key=None, rows=1, failures=None, parents=0):
+        key = F.lit(None) if key is None else F.col(key)
+        return F.when(condition, F.struct(
+            F.lit(number).alias("test"), key.cast("string").alias("key"), F.lit(rows).alias("rows"),
+            F.lit(0).alias("failures") if failures is None else failures.cast("int").alias("failures"), F.lit(parents).alias("parents")))
+
+    entries = []
+    for i, t in enumerate(tests):
+        if t.table == table:
+            entries.append(entry(i, t.tested(), failures=t.failed()) if t.by_row else entry(i, t.tested(), t.column))
+        if t.parent and t.parent[0] == table:
+            entries.append(entry(i, F.col(t.parent[1]).isNotNull(), t.parent[1], rows=0, parents=1))
+    return df.select(F.inline(F.array_compact(F.array(*entries)))) if entries else None
+
+
+def count_failures(tables: dict[str, DataFrame], tests: Sequence[DataTest]) -> list[tuple[int, int]]:
+    """(rows tested, failures) of each test, in one job that reads every table once.
+
+    Tests by row add up in their own tasks; keys of unique and relationship tests meet in a single aggregation. A
+    unique test fails once for each repeated value that isn't NULL, the others once for each row.
     """
-    parts = []
-    row_tests: dict[str, list[DataTest]] = {}
-    for t in tests:
-        if t.kind in ("not_null", "accepted_range"):
-            row_tests.setdefault(t.table, []).append(t)
-    for table, ts in row_tests.items():
-        counts = []
-        for i, t in enumerate(ts):
-            c = F.col(t.column)
-            cond = c.isNull() if t.kind == "not_null" else ~c.between(t.low, t.high)
-            counts.append(F.count_if(flag(cond)).alias(f"_t{i}"))
-        agg = tables[table].agg(*counts)
-        entries = F.array(
-            *[
-                F.struct(
-                    F.lit(t.column).alias("column_name"), F.lit(t.kind).alias("test_kind"),
-                    F.col(f"_t{i}").cast("long").alias("failures"), F.lit(t.severity).alias("severity"),
-                )
-                for i, t in enumerate(ts)
-            ]
-        )
-        parts.append(agg.select(F.lit(table).alias("table_name"), F.inline(entries)))
-    for t in tests:
-        if t.kind == "unique":
-            failures = check_unique(tables[t.table], t.column).agg(F.count(F.lit(1)).alias("failures"))
-        elif t.kind == "relationships":
-            ptable, pcol = t.parent
-            failures = check_relationship(tables[t.table].select(t.column), t.column, tables[ptable], pcol).agg(
-                F.count(F.lit(1)).alias("failures")
-            )
-        else:
-            continue
-        parts.append(
-            failures.select(
-                F.lit(t.table).alias("table_name"), F.lit(t.column).alias("column_name"),
-                F.lit(t.kind).alias("test_kind"), F.col("failures").cast("long").alias("failures"),
-                F.lit(t.severity).alias("severity"),
-            )
-        )
-    report = reduce(DataFrame.unionByName, parts).withColumn(
-        "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity"))
-    ).drop("severity")
-    if fail_on_error:
-        errors = report.where(F.col("status") == "error").select("table_name", "column_name", "test_kind").collect()
-        if errors:
-            raise AssertionError(f"data tests failed: {[tuple(r) for r in errors]}")
-    return report
+    parts = [_entries(df, name, tests) for name, df in tables.items()]
+    parts = [p for p in parts if p is not None]
+    if not parts:
+        return []
+    keys = reduce(DataFrame.unionByName, parts).groupBy("test", "key").agg(
+        F.sum("rows").alias("rows"), F.sum("failures").alias("failures"), F.sum("parents").alias("parents"))
+    unique = F.col("test").isin([i for i, t in enumerate(tests) if t.kind == "unique"])
+    related = F.col("test").isin([i for i, t in enumerate(tests) if t.kind == "relationships"])
+    known = F.col("key").isNotNull()
+    failures = F.when(unique, (known & (F.col("rows") > 1)).cast("long")).when(
+        related, F.when(known & (F.col("parents") == 0), F.col("rows")).otherwise(0)).otherwise(F.col("failures"))
+    # one row per test reaches the driver; a test that no row passes has none
+    found = {r.test: (r.rows, r.failures) for r in keys.groupBy("test").agg(F.sum("rows").alias("rows"), F.sum(failures).alias("failures")).collect()}
+    return [found.get(i, (0, 0)) for i in range(len(tests))]
+
+
+def failing_rows(tables: dict[str, DataFrame], test: DataTest) -> DataFrame:
+    """The rows behind a test's failures; of a repeated value, all rows that hold it."""
+    rows = tables[test.table].where(test.tested())
+    if test.by_row:
+        return rows.where(test.failed())
+    if test.kind == "unique":
+        return rows.join(check_unique(rows, test.column), test.column, "left_semi")
+    return check_relationship(rows, test.column, tables[test.parent[0]], test.parent[1])
 
 
 def source_freshness(

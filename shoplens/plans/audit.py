@@ -6,12 +6,14 @@ import os
 import uuid
 import warnings
 from collections.abc import Callable
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.config import DEFAULT_CONFIG, RunConfig
 from shoplens.operators import customers, enrich, orders, products, quality, reports, revenue, staging
+from shoplens.plans.data_tests import write_observed
 from shoplens.plans.refresh import DAILY_PARTITION, FACT_SORT, ORDER_PARTITION, stored_daily, stored_fct_orders
 from shoplens.plans.storage import write_table
 from shoplens.sources import load_lookup, read_sources, run_folder
@@ -67,29 +69,33 @@ STEPS = {
 }
 
 
-def graded(test: quality.DataTest, failures: int | None) -> str:
-    """pass, warn or error; skipped where the table that a relationship refers to is held.
+def for_publishing(test: quality.DataTest) -> quality.DataTest:
+    """A declared test with the limits that decide whether its table is published.
 
     A repeated id is always an error. Relationships and ranges that are declared as warnings never are one.
     Everything else is an error above ``TOLERATED`` failures.
     """
-    if failures is None:
-        return "skipped"
-    if not failures:
-        return "pass"
     if test.kind == "unique" and test.column != "email":
-        return "error"
+        return replace(test, severity="error", error_above=0)
     lenient = test.severity == "warn" and test.kind in ("relationships", "accepted_range")
-    return "warn" if lenient or failures <= TOLERATED else "error"
+    return replace(test, severity="warn" if lenient else "error", error_above=TOLERATED)
+
+
+def graded(test: quality.DataTest, failures: int | None) -> str:
+    """pass, warn or error; skipped where the table that a relationship refers to is held."""
+    return "skipped" if failures is None else for_publishing(test).status(failures)
+
+
+def _tests_of(names: tuple[str, ...]) -> list[quality.DataTest]:
+    return [t for t in quality.DECLARED_TESTS if t.table in names]
 
 
-def _run_tests(tables: dict[str, DataFrame], names: tuple[str, ...]) -> list[tuple]:
-    """A row of ``TEST_RESULTS`` for each declared test of some tables."""
-    tests = [t for t in quality.DECLARED_TESTS if t.table in names]
-    possible = [t for t in tests if t.parent is None or t.parent[0] in tables]
-    rows = quality.run_data_tests(tables, possible).collect() if possible else []
-    failures = {(r.table_name, r.column_name, r.test_kind): r.failures for r in rows}
-    found = [(t, failures.get((t.table, t.column, t.kind))) for t in tests]
+def _results(tables: dict[str, DataFrame], tests: list[quality.DataTest], counted: dict[quality.DataTest, tuple[int, int]]) -> list[tuple]:
+    """A row of ``TEST_RESULTS`` for each test; those that aren't ``counted`` yet run now, if their tables are there."""
+    possible = [t for t in tests if t not in counted and (t.parent is None or t.parent[0] in tables)]
+    needed = {n: tables[n] for t in possible for n in (t.table, *(t.parent or ())[:1])}
+    counted = counted | dict(zip(possible, quality.count_failures(needed, possible)))
+    found = [(t, counted.get(t, (0, None))[1]) for t in tests]
     return [(t.table, t.column, t.kind, n, graded(t, n)) for t, n in found]
 
 
@@ -98,22 +104,24 @@ def audited_refresh(
 ) -> DataFrame:
     """Rebuild and test every table; publish to ``out`` those that are free of errors and built on such tables.
 
-    New tables are stored apart and tested there. A table with an error is held, and so is all that derives from it,
+    New tables are stored apart and tested there; tests by row are counted while the table is written. A table with an error is held, and so is all that derives from it,
     which is not built at all; held tables keep their earlier version. Every test's failures and result are written
     below ``out/_audits`` before anything is published. Returns one row per table; ``blocked_by`` is the alphabetically
     first table whose error holds it. With ``fail_if_held`` a run that holds a table raises at its end.
     """
     run = uuid.uuid4().hex[:12]
     tables = read_sources(spark, location, RAW_TABLES) | {n: load_lookup(spark, location, n) for n in LOOKUPS}
-    results = _run_tests(tables, RAW_TABLES)
+    results = _results(tables, _tests_of(RAW_TABLES), {})
     errors = {r[0] for r in results if r[4] == "error"}
     blockers = {n: {n} & errors for n in tables}
     for name, step in STEPS.items():
         blockers[name] = set().union(*(blockers[n] for n in step.needs))
         if blockers[name]:
             continue
-        tables[name] = write_table(step.build(tables, cfg), os.path.join(out, "_staged", run, name))
-        tested = _run_tests(tables, (name,))
+        tests = _tests_of((name,))
+        by_row = [t for t in tests if t.by_row]
+        tables[name], counts = write_observed(step.build(tables, cfg), os.path.join(out, "_staged", run, name), by_row)
+        tested = _results(tables, tests, dict(zip(by_row, counts)))
         results += tested
         if any(r[4] == "error" for r in tested):
             blockers[name] = {name}

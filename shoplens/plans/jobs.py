@@ -363,16 +363,6 @@ def data_quality_issue_counts(spark: SparkSession, location: str) -> DataFrame:
     return quality.data_quality_issue_counts(_raw(spark, location))
 
 
-def declared_data_tests(spark: SparkSession, location: str) -> DataFrame:
-    """The declared data tests with failure counts and pass, warn or error."""
-    m = models(spark, location)
-    tables = dict(_raw(spark, location))
-    for name in ("stage_users", "stage_orders", "stage_order_items", "stage_products", "dim_users",
-                 "dim_products", "fct_orders"):
-        tables[name] = getattr(m, name)
-    return quality.run_data_tests(tables)
-
-
 def source_freshness_check(spark: SparkSession, location: str) -> DataFrame:
     """Age of each raw table's newest row, graded pass, warn or error."""
     return quality.source_freshness(_raw(spark, location))

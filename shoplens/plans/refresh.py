@@ -18,6 +18,7 @@ from shoplens.plans.models import ShopModels
 from shoplens.plans.storage import finish_upsert, replace_table, table_exists, upsert_partitions, write_table
 from shoplens.sources import read_source, run_folder
 
+EPOCH = utc(1970, 1, 1)
 ORDER_PARTITION = "order_date_part"
 DAILY_PARTITION = "revenue_date_part"
 FACT_SORT = ("user_id", "order_status")
@@ -173,7 +174,8 @@ def sync_and_upsert(spark: SparkSession, path: str, batch: DataFrame, key: str)
 
 def extract_times(extracts: DataFrame) -> list[datetime]:
     """Distinct extract times in order (one row per extract reaches the driver)."""
-    return [r[0] for r in extracts.select("extracted_at").distinct().orderBy("extracted_at").collect()]
+    times = extracts.select(F.unix_micros("extracted_at").alias("t")).distinct().orderBy("t").collect()
+    return [EPOCH + timedelta(microseconds=r.t) for r in times]
 
 
 def product_snapshot_history(
@@ -183,27 +185,23 @@ def product_snapshot_history(
     folder: str,
     current_as_of: datetime = utc(2025, 1, 2, 2),
 ) -> DataFrame:
-    """Type-2 history over every extract in extraction order, then the current catalogue.
+    """Type-2 history over every extract, then the current catalogue.
 
-    After each run the history is written to ``folder`` and read back, so the next run
-    starts from stored state with a short lineage.
+    All extracts that have arrived are one run, however many they are. The history is stored after it, and the run on
+    the current catalogue starts from the stored state.
     """
     hist = spark.createDataFrame([], history.SNAPSHOT_SCHEMA)
-    runs = [(t, extracts.where(F.col("extracted_at") == F.lit(t))) for t in extract_times(extracts)]
-    runs.append((current_as_of, current))
-    for i, (as_of, rows) in enumerate(runs):
-        hist = history.scd2_snapshot(hist, history.catalogue_rows(rows), as_of)
-        hist = write_table(hist, os.path.join(folder, f"run={i:04d}"))
-    return hist
-
-
-def product_history_by_updated_at(spark: SparkSession, extracts: DataFrame, folder: str) -> DataFrame:
-    """History driven by the source's ``updated_at``, one run per extract, stored between runs."""
-    hist = spark.createDataFrame([], history.UPDATED_AT_SCHEMA)
-    for i, t in enumerate(extract_times(extracts)):
-        hist = history.history_by_updated_at(hist, extracts.where(F.col("extracted_at") == F.lit(t)), t)
-        hist = write_table(hist, os.path.join(folder, f"run={i:04d}"))
-    return hist
+    times = extract_times(extracts)
+    if times:
+        hist = write_table(history.scd2_snapshots(hist, history.catalogue_rows(extracts), times), os.path.join(folder, "extracts"))
+    return write_table(history.scd2_snapshot(hist, history.catalogue_rows(current), current_as_of), os.path.join(folder, "current"))
+
+
+def product_history_by_updated_at(spark: SparkSession, extracts: DataFrame, folder: str, stored: DataFrame | None = None) -> DataFrame:
+    """History driven by the source's ``updated_at``: the extracts are applied to the ``stored`` one and it is stored again."""
+    hist = stored or spark.createDataFrame([], history.UPDATED_AT_SCHEMA)
+    times = extract_times(extracts)
+    return write_table(history.history_by_updated_at(hist, extracts, times) if times else hist, os.path.join(folder, "history"))
 
 
 # ------------------------------------------------------------------ full refresh

@@ -8,8 +8,9 @@ the next run writes the staged content again before it does anything else.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators.maintenance import assert_unique_keys
@@ -27,12 +28,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
 
 
-def write_table(df: DataFrame, path: str, partition_col: str | None = None, sort_by: tuple[str, ...] = ()) -> DataFrame:
-    """Replace the whole table at ``path`` and return it as stored."""
+def write_table(
+    df: DataFrame,
+    path: str,
+    partition_col: str | None = None,
+    sort_by: tuple[str, ...] = (),
+    observe: Observation | None = None,
+    metrics: Sequence[Column] = (),
+) -> DataFrame:
+    """Replace the whole table at ``path`` and return it as stored. ``metrics`` are counted on the way by ``observe``."""
     if partition_col:
-        partitioned_write(df, path, partition_col, sort_by)
+        partitioned_write(df, path, partition_col, sort_by, observe=observe, metrics=metrics)
     else:
-        df.write.mode("overwrite").parquet(path)
+        (df.observe(observe, *metrics) if observe else df).write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
