@@ -13,11 +13,12 @@ from shoplens.functions.expressions import (
     round_half_away,
     safe_div,
 )
-from shoplens.functions.ranking import add_global_row_number, add_ntile
+from shoplens.functions.ranking import add_global_row_number, add_ntile, add_rankings
 
 __all__ = [
     "add_global_row_number",
     "add_ntile",
+    "add_rankings",
     "blank",
     "calendar_days",
     "elapsed_days",

@@ -83,6 +83,23 @@ def add_global_row_number(
     return ranked.drop("_rank_part", "_rank_local", "_rank_offset", "_rank_total")
 
 
+def add_rankings(df: DataFrame, key: str, rankings: dict[str, tuple[str | None, str]]) -> DataFrame:
+    """Add one row number per ranking: ``{name: (group or None, value)}``, by value descending, then by ``key``.
+
+    Groups and values are SQL expressions. ``key`` must be unique. All rankings are numbered in a single pass over narrow rows (ranking, group, value, key),
+    however wide ``df`` is, and then meet the rows of ``df`` once. NULL values come last.
+    """
+    entries = [
+        F.struct(F.lit(name).alias("_ranking"), F.expr(group or "null").cast("string").alias("_group"), F.expr(value).cast("double").alias("_value"))
+        for name, (group, value) in rankings.items()
+    ]
+    narrow = df.select(key, F.inline(F.array(*entries)))
+    order = [F.col("_value").desc_nulls_last(), F.col(key).asc()]
+    numbered = add_global_row_number(narrow, order, out="_number", partition_by=["_ranking", "_group"])
+    ranks = numbered.groupBy(key).agg(*[F.max(F.when(F.col("_ranking") == name, F.col("_number"))).alias(name) for name in rankings])
+    return df.join(ranks, key)
+
+
 def ntile_of(row_number: Column, total: Column, tiles: int) -> Column:
     """``ntile(tiles)`` from a 1-based row number and the row count.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import ladder, mean_money, money_sum, r2, round_half_away, safe_div
 from shoplens.functions.expressions import MONEY
+from shoplens.operators.revenue import REVENUE_STATUSES
 
 
 def completed_order_summary(fct_orders: DataFrame) -> DataFrame:
@@ -345,3 +346,39 @@ def approx_top_products_by_units(enriched: DataFrame, n: int = 100) -> DataFrame
     """
     units = _completed(enriched).groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_units"))
     return units.orderBy(F.col("approx_units").desc(), F.col("product_id")).limit(n)
+
+
+CUBE_DIMENSIONS = ("order_month", "category_group", "user_region", "acquisition_channel")
+
+
+def revenue_cube(enriched: DataFrame, users: DataFrame) -> DataFrame:
+    """Completed lines for every combination of month, category group, region and channel, with all subtotals.
+
+    ``grouped_by`` names the dimensions of a row; the others are NULL. Distinct counts are exact at every level.
+    """
+    lines = enriched.where("order_complete").select(
+        "user_id", "order_id", "category_group", "user_region", "unit_price", "item_gross_profit",
+        F.trunc("order_date", "month").alias("order_month"))
+    lines = lines.join(users.select("user_id", "acquisition_channel"), "user_id", "left")
+    level = F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in CUBE_DIMENSIONS]).alias("grouped_by")
+    money = lines.cube(*CUBE_DIMENSIONS).agg(
+        level, F.count(F.lit(1)).alias("units"), money_sum(F.col("unit_price")).alias("revenue"),
+        money_sum(F.col("item_gross_profit")).alias("gross_profit"),
+        F.count_distinct("order_id").alias("orders"), F.count_distinct("user_id").alias("buyers"))
+    return money.select("grouped_by", *CUBE_DIMENSIONS, "units", "orders", "buyers", "revenue", "gross_profit")
+
+
+def late_arrival_revenue(fct_orders: DataFrame, headers: DataFrame, lookback_days: int = 3) -> DataFrame:
+    """Per revenue day: how much had reached the warehouse on the same day, within the lookback, and within 30 days."""
+    arrived = headers.select("order_id", F.to_date("loaded_at").alias("_arrived"))
+    total = F.coalesce("order_total", F.lit(0.0))
+    rows = fct_orders.where(F.col("order_status").isin(*REVENUE_STATUSES)).join(arrived, "order_id").select(
+        F.to_date("order_date").alias("revenue_date"), total.alias("total"), F.datediff("_arrived", F.to_date("order_date")).cast("long").alias("delay"))
+    within = lambda days: money_sum(F.when(F.col("delay") <= days, F.col("total")).otherwise(F.lit(0.0)))
+    late = F.col("delay") > lookback_days
+    return rows.groupBy("revenue_date").agg(
+        money_sum(F.col("total")).alias("final_revenue"), within(0).alias("revenue_same_day"),
+        within(lookback_days).alias(f"revenue_{lookback_days}_days"), within(30).alias("revenue_30_days"),
+        F.count_if(late).alias("late_orders"),
+        safe_div(money_sum(F.when(late, F.col("total")).otherwise(F.lit(0.0))), money_sum(F.col("total"))).alias("late_share"),
+        F.max("delay").alias("longest_delay"))

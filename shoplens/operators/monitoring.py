@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,11 +12,14 @@ SERIES = ["table_name", "column_name", "metric_name"]
 THRESHOLDS = (1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5)
 
 
-def monitor_metrics(df: DataFrame, table: str, ts: str, columns: Sequence[str], bucket: str = "1 day") -> DataFrame:
+def monitor_metrics(
+    df: DataFrame, table: str, ts: str, columns: Sequence[str], bucket: str = "1 day", dimensions: Sequence[str] = ()
+) -> DataFrame:
     """Long table of metrics per time bucket: row count, and NULL count, min, max, mean per column.
 
-    One aggregation per table computes every metric (partial aggregation runs map-side);
-    the wide row is then unpivoted into ``metric_name`` / ``metric_value`` pairs.
+    With ``dimensions``, every metric also comes per value of each of them, with the dimension's name in ``dimension``
+    and the value, which can be NULL, in ``dimension_value``; the totals have NULL in both. One aggregation computes
+    all of it (partial aggregation runs map-side), and its wide rows are then unpivoted.
     """
     aggs = [F.count(F.lit(1)).cast("double").alias("_rows")]
     for c in columns:
@@ -25,14 +29,23 @@ def monitor_metrics(df: DataFrame, table: str, ts: str, columns: Sequence[str],
             F.max(c).cast("double").alias(f"_{c}_max"),
             F.avg(c).cast("double").alias(f"_{c}_mean"),
         ]
-    wide = df.groupBy(F.window(ts, bucket).start.alias("bucket_start")).agg(*aggs)
+    rows = df.withColumn("bucket_start", F.window(ts, bucket).start)
+    named = []
+    if dimensions:
+        groups = [["bucket_start"], *(["bucket_start", d] for d in dimensions)]
+        in_use = {d: F.col(f"_by_{d}") == 0 for d in dimensions}
+        wide = rows.groupingSets(groups, "bucket_start", *dimensions).agg(*aggs, *[F.grouping(d).alias(f"_by_{d}") for d in dimensions])
+        named = [F.coalesce(*[F.when(used, F.lit(d)) for d, used in in_use.items()]).alias("dimension"),
+                 F.coalesce(*[F.when(used, F.col(d).cast("string")) for d, used in in_use.items()]).alias("dimension_value")]
+    else:
+        wide = rows.groupBy("bucket_start").agg(*aggs)
     entries = [F.struct(F.lit("*").alias("column_name"), F.lit("row_count").alias("metric_name"),
                         F.col("_rows").alias("metric_value"))]
     for c in columns:
         for m in ("null_count", "min", "max", "mean"):
             entries.append(F.struct(F.lit(c).alias("column_name"), F.lit(m).alias("metric_name"),
                                     F.col(f"_{c}_{m}").alias("metric_value")))
-    return wide.select("bucket_start", F.lit(table).alias("table_name"), F.inline(F.array(*entries)))
+    return wide.select("bucket_start", F.lit(table).alias("table_name"), *named, F.inline(F.array(*entries)))
 
 
 def column_health_metrics(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -42,6 +55,16 @@ def column_health_metrics(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def column_metrics_by_dimension(orders: DataFrame, items: DataFrame, users: DataFrame) -> DataFrame:
+    """The same for each order status, and for the age of new accounts for each sign-up channel."""
+    parts = [
+        monitor_metrics(orders, "shop_orders", "created_at", ["num_of_item"], dimensions=["status"]),
+        monitor_metrics(items, "shop_order_items", "created_at", ["sale_price"], dimensions=["status"]),
+        monitor_metrics(users, "shop_users", "created_at", ["age"], dimensions=["traffic_source"]),
+    ]
+    return reduce(DataFrame.unionByName, parts).where(F.col("dimension").isNotNull())
+
+
 def anomaly_scores(
     metrics: DataFrame, training_buckets: int = 14, threshold: float = 3.0, series: Sequence[str] = SERIES,
     bucket: str = "bucket_start", value: str = "metric_value",

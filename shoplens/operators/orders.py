@@ -173,16 +173,23 @@ def order_labels(df: DataFrame, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     )
 
 
-def fct_orders(orders: DataFrame, enriched: DataFrame, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The order fact: rollups, sequence, segment at order time and labels, one row per order."""
+def numbered_orders(rollup: DataFrame, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The order fact: sequence, segment at order time and labels added to the rollup of each order.
+
+    The sequence reads the rollup twice, so it pays to store it first.
+    """
     return (
-        order_rollup(orders, enriched)
-        .transform(order_sequence)
+        rollup.transform(order_sequence)
         .transform(lambda d: segment_at_order(d, cfg))
         .transform(lambda d: order_labels(d, cfg))
     )
 
 
+def fct_orders(orders: DataFrame, enriched: DataFrame, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The order fact straight from staged headers and enriched lines, one row per order."""
+    return numbered_orders(order_rollup(orders, enriched), cfg)
+
+
 FCT_ORDERS_COLUMNS = [
     "order_id", "user_id", "order_status", "order_date", "order_total", "total_line_items",
     "returned_amount", "net_order_total", "price_stddev", "customer_order_number",

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.config import DEFAULT_CONFIG, RunConfig
-from shoplens.functions import add_global_row_number, ladder, mean_money, money_sum, r2, safe_div
+from shoplens.functions import add_rankings, ladder, mean_money, money_sum, r2, safe_div
 
 
 def _month_index(d):
@@ -180,31 +182,29 @@ EXECUTIVE_DASHBOARD_COLUMNS = [
 # ------------------------------------------------------------------ product performance
 
 
-def product_rankings(dim_products: DataFrame) -> DataFrame:
-    """Products with revenue, ranked within their category group and overall.
+#: Rankings of products, best first: what they are ranked within, and by what.
+PRODUCT_RANKINGS = {
+    "revenue_rank_in_category": ("category_group", "total_revenue"),
+    "units_rank_in_category": ("category_group", "total_units_sold"),
+    "overall_revenue_rank": (None, "total_revenue"),
+    "return_rate_rank": (None, "coalesce(-return_rate, double('infinity'))"),
+}
+
+
+def product_rankings(dim_products: DataFrame, ranks: Sequence[str] = tuple(PRODUCT_RANKINGS)) -> DataFrame:
+    """Products with revenue, ranked within their category group and overall, with their group's totals.
 
     Ranks are exact row numbers (ties by smaller product id) from the distributed
     ranking, so no rank needs all products in one task.
     """
     sold = dim_products.where(F.col("total_revenue") > 0)
-    pid = F.col("product_id").asc()
-    rev_desc = F.col("total_revenue").desc_nulls_last()
-    ranked = add_global_row_number(
-        sold, [rev_desc, pid], out="revenue_rank_in_category", partition_by=["category_group"],
-        total_out="products_in_category",
-    )
-    ranked = add_global_row_number(
-        ranked, [F.col("total_units_sold").desc_nulls_last(), pid], out="units_rank_in_category",
-        partition_by=["category_group"],
-    )
-    ranked = add_global_row_number(ranked, [rev_desc, pid], out="overall_revenue_rank")
-    ranked = add_global_row_number(ranked, [F.col("return_rate").asc_nulls_first(), pid], out="return_rate_rank")
-    totals = sold.groupBy("category_group").agg(money_sum(F.col("total_revenue")).alias("category_total_revenue"))
-    return ranked.join(totals, "category_group")
+    totals = sold.groupBy("category_group").agg(
+        money_sum(F.col("total_revenue")).alias("category_total_revenue"), F.count(F.lit(1)).alias("products_in_category"))
+    return add_rankings(sold, "product_id", {r: PRODUCT_RANKINGS[r] for r in ranks}).join(totals, "category_group")
 
 
 def rpt_product_performance(dim_products: DataFrame) -> DataFrame:
-    ranked = product_rankings(dim_products)
+    ranked = product_rankings(dim_products, ("revenue_rank_in_category", "overall_revenue_rank"))
     rank = F.col("revenue_rank_in_category")
     overall = F.col("overall_revenue_rank")
     rev, rev90 = F.col("total_revenue"), F.col("revenue_90d")

@@ -38,8 +38,8 @@ class Step(NamedTuple):
     layout: tuple = ()
 
 
-#: The enriched lines are only stored for the tables built on them.
-ENRICHED = "order_items_enriched"
+#: These are only stored for the tables built on them.
+ENRICHED, ROLLUP = "order_items_enriched", "order_rollup"
 STEPS = {
     "stage_users": Step(("shop_users",), lambda t, cfg: staging.stage_users(t["shop_users"], cfg)),
     "stage_orders": Step(("shop_orders",), lambda t, cfg: staging.stage_orders(t["shop_orders"], cfg)),
@@ -56,9 +56,8 @@ STEPS = {
         ("stage_users", ENRICHED), lambda t, cfg: customers.dim_users(t["stage_users"], customers.user_order_history(t[ENRICHED], cfg), cfg)),
     "dim_products": Step(
         ("stage_products", ENRICHED), lambda t, cfg: products.dim_products(t["stage_products"], products.product_metrics(t[ENRICHED], cfg))),
-    "fct_orders": Step(
-        ("stage_orders", ENRICHED), lambda t, cfg: stored_fct_orders(orders.fct_orders(t["stage_orders"], t[ENRICHED], cfg)),
-        (ORDER_PARTITION, FACT_SORT)),
+    ROLLUP: Step(("stage_orders", ENRICHED), lambda t, cfg: orders.order_rollup(t["stage_orders"], t[ENRICHED])),
+    "fct_orders": Step((ROLLUP,), lambda t, cfg: stored_fct_orders(orders.numbered_orders(t[ROLLUP], cfg)), (ORDER_PARTITION, FACT_SORT)),
     "fct_daily_revenue": Step(
         ("fct_orders",), lambda t, cfg: stored_daily(revenue.fct_daily_revenue(t["fct_orders"])), (DAILY_PARTITION, ("revenue_date",))),
     "customer_cohorts_report": Step(("fct_orders",), lambda t, cfg: reports.rpt_customer_cohorts(t["fct_orders"])),
@@ -130,7 +129,7 @@ def audited_refresh(
 
     outcome = []
     for name, step in STEPS.items():
-        if name == ENRICHED:
+        if name in (ENRICHED, ROLLUP):
             continue
         if blockers[name]:
             outcome.append((name, False, None, min(blockers[name])))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.config import DEFAULT_CONFIG, utc
-from shoplens.operators import analytics, clickstream, customers, enrich, history, merchandising, monitoring, orders
+from shoplens.operators import analytics, buyers, clickstream, customers, enrich, history, merchandising, monitoring, orders
 from shoplens.operators import predictions, products, quality, reports, revenue, visits
 from shoplens.operators.cleaning import dedupe_by_recency, mark_orphans, split_orphans
 from shoplens.operators.staging import latest_n
@@ -74,6 +74,21 @@ def published(m: ShopModels, name: str) -> DataFrame:
     return getattr(m, name).select(*PUBLISHED_COLUMNS[name])
 
 
+#: What the published results read of each order and line.
+ORDER_INPUTS = (
+    "order_id", "user_id", "order_status", "order_date", "order_total", "total_line_items", "returned_amount", "net_order_total", "price_stddev",
+)
+DASHBOARD_LINES = (
+    "order_id", "user_id", "product_id", "order_status", "order_date", "order_complete", "unit_price", "is_returned", "returned_value",
+)
+PRODUCT_REPORT_INPUTS = ("product_id", "category_group", "total_revenue", "return_rate", "margin_percentage", "revenue_90d")
+
+
+def with_orders(spark: SparkSession, location: str) -> ShopModels:
+    """Models for results on single orders. Lines are read and joined once, for the stored rollup of each order."""
+    return models(spark, location).store(run_folder(spark, "orders"), "order_rollup", ORDER_INPUTS)
+
+
 def stage_users(spark: SparkSession, location: str) -> DataFrame:
     """Cleansed accounts inside the analysis window with age bands, region, channel and flags."""
     return published(models(spark, location), "stage_users")
@@ -131,27 +146,30 @@ def dim_products(spark: SparkSession, location: str) -> DataFrame:
 
 def fct_orders(spark: SparkSession, location: str) -> DataFrame:
     """The order fact."""
-    return published(models(spark, location), "fct_orders")
+    return published(with_orders(spark, location), "fct_orders")
 
 
 def fct_daily_revenue(spark: SparkSession, location: str) -> DataFrame:
     """The daily revenue fact."""
-    return published(models(spark, location), "fct_daily_revenue")
+    return published(with_orders(spark, location), "fct_daily_revenue")
 
 
 def customer_cohorts_report(spark: SparkSession, location: str) -> DataFrame:
     """Monthly acquisition cohorts with retention and a quality label."""
-    return published(models(spark, location), "customer_cohorts_report")
+    return published(with_orders(spark, location), "customer_cohorts_report")
 
 
 def executive_dashboard(spark: SparkSession, location: str) -> DataFrame:
     """Monthly executive report, newest month first."""
-    return published(models(spark, location), "executive_dashboard")
+    folder = run_folder(spark, "dashboard")
+    m = models(spark, location).store(folder, "order_items_enriched", DASHBOARD_LINES).store(folder, "order_rollup", ORDER_INPUTS)
+    return published(m, "executive_dashboard")
 
 
 def product_performance_report(spark: SparkSession, location: str) -> DataFrame:
     """Ranked product report, highest revenue first."""
-    return published(models(spark, location), "product_performance_report")
+    m = models(spark, location).store(run_folder(spark, "product-report"), "dim_products", PRODUCT_REPORT_INPUTS)
+    return published(m, "product_performance_report")
 
 
 def completed_order_summary(spark: SparkSession, location: str) -> DataFrame:
@@ -202,7 +220,7 @@ def customer_value_by_channel(spark: SparkSession, location: str) -> DataFrame:
 
 def repurchase_interval_profile(spark: SparkSession, location: str) -> DataFrame:
     """Repeat orders grouped by the gap since the buyer's previous order."""
-    return analytics.repurchase_interval_profile(models(spark, location).fct_orders)
+    return analytics.repurchase_interval_profile(with_orders(spark, location).fct_orders)
 
 
 def delivery_performance_by_region(spark: SparkSession, location: str) -> DataFrame:
@@ -213,7 +231,7 @@ def delivery_performance_by_region(spark: SparkSession, location: str) -> DataFr
 
 def cohort_retention_by_channel(spark: SparkSession, location: str) -> DataFrame:
     """Monthly cohort retention of completed orders per acquisition channel."""
-    m = models(spark, location)
+    m = with_orders(spark, location)
     return analytics.cohort_retention_by_channel(m.order_rollup, m.stage_users).select(
         "acquisition_channel", "cohort_month", "period_number", "customers", "cohort_size", "retention_rate"
     )
@@ -221,7 +239,7 @@ def cohort_retention_by_channel(spark: SparkSession, location: str) -> DataFrame
 
 def segment_at_order_transitions(spark: SparkSession, location: str) -> DataFrame:
     """Moves between point-in-time customer segments from one order to the next."""
-    return analytics.segment_at_order_transitions(models(spark, location).fct_orders)
+    return analytics.segment_at_order_transitions(with_orders(spark, location).fct_orders)
 
 
 def product_return_analysis(spark: SparkSession, location: str) -> DataFrame:
@@ -271,6 +289,24 @@ def approx_top_products_by_units(spark: SparkSession, location: str) -> DataFram
     return analytics.approx_top_products_by_units(models(spark, location).order_items_enriched)
 
 
+def revenue_cube(spark: SparkSession, location: str) -> DataFrame:
+    """Completed lines for every combination of month, category group, region and channel, with all subtotals."""
+    m = models(spark, location)
+    return analytics.revenue_cube(m.order_items_enriched, m.stage_users)
+
+
+def late_arrival_revenue(spark: SparkSession, location: str) -> DataFrame:
+    """How much of each day's revenue arrived late, to judge whether the refresh looks back far enough."""
+    m = models(spark, location)
+    return analytics.late_arrival_revenue(m.order_rollup, m.raw("shop_orders"))
+
+
+def active_customers_rolling(spark: SparkSession, location: str) -> DataFrame:
+    """Different buyers of the last 1, 7, 30 and 90 days for every day, from stored bitmaps of each day's buyers."""
+    by_day = write_table(buyers.buyers_by_day(models(spark, location).order_rollup), f"{run_folder(spark, 'buyers')}/buyers_by_day")
+    return buyers.rolling_buyers(by_day)
+
+
 # ------------------------------------------------------------------ clickstream
 
 
@@ -385,6 +421,12 @@ def column_health_metrics(spark: SparkSession, location: str) -> DataFrame:
     return monitoring.column_health_metrics(m.raw("shop_orders"), m.raw("shop_order_items"))
 
 
+def column_metrics_by_dimension(spark: SparkSession, location: str) -> DataFrame:
+    """The same metrics per order status or sign-up channel, so that a fault in one group shows."""
+    m = models(spark, location)
+    return monitoring.column_metrics_by_dimension(m.raw("shop_orders"), m.raw("shop_order_items"), m.raw("shop_users"))
+
+
 def metric_anomaly_scores(spark: SparkSession, location: str) -> DataFrame:
     """Daily metrics scored against their preceding 14 values."""
     return monitoring.anomaly_scores(column_health_metrics(spark, location))

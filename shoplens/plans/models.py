@@ -9,12 +9,16 @@ layer to storage so that later layers read it back.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.config import DEFAULT_CONFIG, RunConfig
 from shoplens.operators import customers, enrich, orders, products, reports, revenue, staging
+from shoplens.plans.storage import write_table
 from shoplens.sources import read_source
 
 
@@ -27,6 +31,18 @@ class ShopModels:
         self.cfg = cfg
         self._raw = dict(raw or {})
 
+    def store(self, folder: str, name: str, columns: Sequence[str] = ()) -> "ShopModels":
+        """Write a model below ``folder``, so that all that derives from it later reads the stored rows.
+
+        With ``columns`` only those are computed and stored. The others stay part of the model, but a result that
+        really reads one of them fails.
+        """
+        model = getattr(self, name)
+        absent = [f for f in model.schema.fields if columns and f.name not in columns]
+        stored = write_table(model.select(*columns) if columns else model, os.path.join(folder, name))
+        setattr(self, name, stored.select("*", *[F.raise_error(F.lit(f"{name}.{f.name} was not stored")).cast(f.dataType).alias(f.name) for f in absent]))
+        return self
+
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
             self._raw[name] = read_source(self.spark, self.location, name)
@@ -89,7 +105,7 @@ class ShopModels:
 
     @cached_property
     def fct_orders(self) -> DataFrame:
-        return orders.fct_orders(self.stage_orders, self.order_items_enriched, self.cfg)
+        return orders.numbered_orders(self.order_rollup, self.cfg)
 
     @cached_property
     def fct_daily_revenue(self) -> DataFrame:

@@ -578,7 +578,56 @@ LATERAL (VALUES
   AS v(column_name, metric_name, metric_value)"""
 
 # Query name -> reference SQL, for the queries SQL can state.
+COLUMN_METRICS_BY_DIMENSION_SQL = """
+SELECT bucket_start, table_name, column_name, metric_name, dimension, dimension_value, metric_value FROM (
+  SELECT date_trunc('day', created_at AT TIME ZONE 'UTC') AS bucket_start, 'shop_orders' AS table_name, 'num_of_item' AS col,
+    'status' AS dimension, status AS dimension_value, count(*)::DOUBLE AS n, count(*) - count(num_of_item) AS nulls,
+    min(num_of_item)::DOUBLE AS mn, max(num_of_item)::DOUBLE AS mx, avg(num_of_item) AS mean
+  FROM shop_orders WHERE created_at IS NOT NULL GROUP BY 1, status
+  UNION ALL
+  SELECT date_trunc('day', created_at AT TIME ZONE 'UTC'), 'shop_order_items', 'sale_price', 'status', status, count(*),
+    count(*) - count(sale_price), min(sale_price), max(sale_price), avg(sale_price)
+  FROM shop_order_items WHERE created_at IS NOT NULL GROUP BY 1, status
+  UNION ALL
+  SELECT date_trunc('day', created_at AT TIME ZONE 'UTC'), 'shop_users', 'age', 'traffic_source', traffic_source, count(*),
+    count(*) - count(age), min(age), max(age), avg(age)
+  FROM shop_users WHERE created_at IS NOT NULL GROUP BY 1, traffic_source) t,
+LATERAL (VALUES ('*', 'row_count', n), (col, 'null_count', nulls::DOUBLE), (col, 'min', mn), (col, 'max', mx), (col, 'mean', mean))
+  AS v(column_name, metric_name, metric_value)"""
+
+_OPEN_OR_FULFILLED = "order_status IN ('Complete', 'Shipped', 'Processing')"
+
+ACTIVE_CUSTOMERS_ROLLING_SQL = _compose(f"""
+, bought AS (SELECT DISTINCT CAST(order_date AS DATE) AS d, user_id FROM order_rollup WHERE {_OPEN_OR_FULFILLED})
+, days AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS day FROM bought)
+SELECT day, count(DISTINCT user_id) FILTER (WHERE d = day) AS buyers_1_day, count(DISTINCT user_id) FILTER (WHERE d > day - 7) AS buyers_7_days,
+  count(DISTINCT user_id) FILTER (WHERE d > day - 30) AS buyers_30_days, count(DISTINCT user_id) AS buyers_90_days
+FROM days LEFT JOIN bought ON d BETWEEN day - 89 AND day GROUP BY day""".strip(), "order_rollup")
+
+REVENUE_CUBE_SQL = _compose(f"""
+SELECT concat_ws(',', CASE WHEN grouping(order_month) = 0 THEN 'order_month' END, CASE WHEN grouping(category_group) = 0 THEN 'category_group' END,
+    CASE WHEN grouping(user_region) = 0 THEN 'user_region' END, CASE WHEN grouping(acquisition_channel) = 0 THEN 'acquisition_channel' END) AS grouped_by,
+  order_month, category_group, user_region, acquisition_channel, count(*) AS units, count(DISTINCT order_id) AS orders,
+  count(DISTINCT user_id) AS buyers, {_money('unit_price')} AS revenue, {_money('item_gross_profit')} AS gross_profit
+FROM (SELECT l.*, u.acquisition_channel, CAST(date_trunc('month', order_date) AS DATE) AS order_month
+      FROM order_items_enriched l LEFT JOIN stage_users u ON u.user_id = l.user_id WHERE order_complete)
+GROUP BY CUBE (order_month, category_group, user_region, acquisition_channel)""", "order_items_enriched", "stage_users")
+
+LATE_ARRIVAL_REVENUE_SQL = _compose(f"""
+SELECT revenue_date, {_money('total')} AS final_revenue, {_money('CASE WHEN delay <= 0 THEN total ELSE 0 END')} AS revenue_same_day,
+  {_money('CASE WHEN delay <= 3 THEN total ELSE 0 END')} AS revenue_3_days, {_money('CASE WHEN delay <= 30 THEN total ELSE 0 END')} AS revenue_30_days,
+  count(*) FILTER (WHERE delay > 3) AS late_orders,
+  {_money('CASE WHEN delay > 3 THEN total ELSE 0 END')} / nullif({_money('total')}, 0) AS late_share, max(delay) AS longest_delay
+FROM (SELECT CAST(f.order_date AS DATE) AS revenue_date, coalesce(f.order_total, 0) AS total,
+        CAST(o.loaded_at AT TIME ZONE 'UTC' AS DATE) - CAST(f.order_date AS DATE) AS delay
+      FROM order_rollup f JOIN shop_orders o USING (order_id) WHERE f.{_OPEN_OR_FULFILLED})
+GROUP BY revenue_date""", "order_rollup")
+
 REFERENCE_SQL = {
+    "column_metrics_by_dimension": COLUMN_METRICS_BY_DIMENSION_SQL,
+    "active_customers_rolling": ACTIVE_CUSTOMERS_ROLLING_SQL,
+    "revenue_cube": REVENUE_CUBE_SQL,
+    "late_arrival_revenue": LATE_ARRIVAL_REVENUE_SQL,
     "stage_users": STAGED_USERS_SQL,
     "stage_orders": STAGED_ORDERS_SQL,
     "stage_order_items": STAGED_ORDER_ITEMS_SQL,

@@ -122,7 +122,8 @@ def refresh_days(spark: SparkSession, path: str, fct: DataFrame, days: list[date
 
     Only those days are summed up again. Moving averages, last year's values and the status are then derived for all
     stored days, one row each, since a new day also shifts what stands 365 rows before a later one. Rows that differ
-    from the stored ones are upserted; partitions without such a row keep their files.
+    from the stored ones are upserted; partitions without such a row keep their files. A day that has lost all
+    its orders loses its row.
     """
     stored = spark.read.parquet(path)
     months = F.col(ORDER_PARTITION).isin(sorted({_first_day(d, PARTITION_GRAIN) for d in days}))
@@ -131,7 +132,9 @@ def refresh_days(spark: SparkSession, path: str, fct: DataFrame, days: list[date
     others = stored.where(~F.col("revenue_date").isin(days)).select(*fresh.columns)
     rows = stored_daily(revenue.daily_windows(fresh.unionByName(others))).select(*stored.columns)
     differing = write_table(rows.subtract(stored), _new_path(path, "daily-batch"))
-    return upsert_partitions(spark, path, differing, "revenue_date", DAILY_PARTITION, _new_path(path, "daily"), ("revenue_date",))
+    empty = write_table(stored.select("revenue_date").subtract(rows.select("revenue_date")), _new_path(path, "daily-empty"))
+    return upsert_partitions(
+        spark, path, differing, "revenue_date", DAILY_PARTITION, _new_path(path, "daily"), ("revenue_date",), remove=empty)
 
 
 def incremental_daily_revenue(
@@ -236,8 +239,8 @@ def full_refresh(spark: SparkSession, location: str, out: str, cfg: RunConfig =
     enriched = write_table(enrich.order_items_enriched(si, sp, so, su), p("_intermediate/order_items_enriched"))
     du = write_table(customers.dim_users(su, customers.user_order_history(enriched, cfg), cfg), p("dim_users"))
     dp = write_table(products.dim_products(sp, products.product_metrics(enriched, cfg)), p("dim_products"))
-    fo = write_table(stored_fct_orders(orders.fct_orders(so, enriched, cfg)), p("fct_orders"), ORDER_PARTITION,
-                     FACT_SORT)
+    rollup = write_table(orders.order_rollup(so, enriched), p("_intermediate/order_rollup"))
+    fo = write_table(stored_fct_orders(orders.numbered_orders(rollup, cfg)), p("fct_orders"), ORDER_PARTITION, FACT_SORT)
     fd = write_table(stored_daily(revenue.fct_daily_revenue(fo)), p("fct_daily_revenue"), DAILY_PARTITION,
                      ("revenue_date",))
     write_table(reports.rpt_customer_cohorts(fo), p("customer_cohorts_report"))

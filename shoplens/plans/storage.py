@@ -85,8 +85,9 @@ def upsert_partitions(
     staging: str,
     sort_by: tuple[str, ...] = (),
     check_keys: bool = True,
+    remove: DataFrame | None = None,
 ) -> DataFrame:
-    """Upsert ``batch`` by ``key`` into the partitioned table at ``path``.
+    """Upsert ``batch`` by ``key`` into the partitioned table at ``path``; keys in ``remove`` lose their rows.
 
     Touched are the partitions of the batch rows and those where their keys were stored before. Their new content is
     the stored rows without the batch keys, and the batch. ``batch`` is read several times, so it should come from
@@ -99,13 +100,14 @@ def upsert_partitions(
         assert_unique_keys(batch, key)
     target = spark.read.parquet(path)
     batch = batch.select(*target.columns)
-    places = key_places(spark, path, batch, key, partition_col).select(key, "place")
+    keys = batch.select(key) if remove is None else batch.select(key).unionByName(remove.select(key))
+    places = key_places(spark, path, keys, key, partition_col).select(key, "place")
     new_places = batch.select(key, F.col(partition_col).alias("place"))
     # bounded by the number of dates: one row per partition value, true where the batch has rows
     seen = new_places.select("place", F.lit(True).alias("filled")).unionByName(places.select("place", F.lit(False).alias("filled")))
     touched = seen.groupBy("place").agg(F.bool_or("filled")).collect()
     if touched:
-        kept = target.where(F.col(partition_col).isin([r[0] for r in touched])).join(batch.select(key), key, "left_anti")
+        kept = target.where(F.col(partition_col).isin([r[0] for r in touched])).join(keys, key, "left_anti")
         partitioned_write(kept.unionByName(batch), staging, partition_col, sort_by)
         only_left = [r[0] for r in touched if not r[1]]
         if only_left:
