@@ -623,7 +623,98 @@ FROM (SELECT CAST(f.order_date AS DATE) AS revenue_date, coalesce(f.order_total,
       FROM order_rollup f JOIN shop_orders o USING (order_id) WHERE f.{_OPEN_OR_FULFILLED})
 GROUP BY revenue_date""", "order_rollup")
 
+EXECUTIVE_DASHBOARD_SQL = _compose(f"""
+, months AS (
+  SELECT CAST(date_trunc('month', revenue_date) AS DATE) AS metric_month, {_money('total_revenue')} AS monthly_revenue,
+    CAST(sum(total_orders) AS BIGINT) AS monthly_orders, CAST(sum(new_customers) AS BIGINT) AS monthly_new_customers,
+    CAST(sum(unique_customers) AS BIGINT) AS monthly_active_customers, avg(avg_order_value) AS monthly_avg_order_value
+  FROM fct_daily_revenue GROUP BY 1)
+, compared AS (
+  SELECT *, lag(monthly_revenue) OVER (ORDER BY metric_month) AS prev_month_revenue,
+    lag(monthly_revenue, 12) OVER (ORDER BY metric_month) AS same_month_ly_revenue
+  FROM months)
+SELECT *, {_r2('(monthly_revenue - prev_month_revenue) / nullif(prev_month_revenue, 0) * 100')} AS revenue_growth_mom,
+  {_r2('(monthly_revenue - same_month_ly_revenue) / nullif(same_month_ly_revenue, 0) * 100')} AS revenue_growth_yoy,
+  {_r2('monthly_revenue / nullif(monthly_new_customers, 0)')} AS revenue_per_new_customer,
+  CASE WHEN today THEN (SELECT count(*) FROM dim_users) END AS total_customers,
+  CASE WHEN today THEN (SELECT count(*) FROM dim_users WHERE value_segment = 'VIP') END AS vip_customers,
+  CASE WHEN today THEN (SELECT count(*) FROM dim_products) END AS total_products,
+  CASE WHEN today THEN (SELECT count(*) FROM dim_products WHERE inventory_status = 'Hot') END AS hot_products
+FROM (SELECT *, metric_month = date_trunc('month', {_TODAY}) AS today FROM compared)
+ORDER BY metric_month DESC""".strip(), "fct_daily_revenue", "dim_users", "dim_products")
+
+PRODUCT_PERFORMANCE_SQL = _compose(f"""
+SELECT *, {_r2('total_revenue * 100 / category_total_revenue')} AS category_revenue_share,
+  CASE WHEN revenue_rank_in_category <= 3 THEN 'Top 3 in Category' WHEN revenue_rank_in_category <= 10 THEN 'Top 10 in Category'
+       WHEN revenue_rank_in_category <= products_in_category * 0.2::DOUBLE THEN 'Top 20% in Category' ELSE 'Bottom 80% in Category' END
+    AS category_performance_tier,
+  CASE WHEN overall_revenue_rank <= 100 THEN 'Top 100 Overall' WHEN overall_revenue_rank <= 500 THEN 'Top 500 Overall'
+       ELSE 'Long Tail' END AS overall_performance_tier,
+  return_rate > 0.1 AS high_return_flag, coalesce(margin_percentage < 20, false) AS low_margin_flag, revenue_90d = 0 AND total_revenue > 1000 AS discontinued_flag
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY category_group ORDER BY total_revenue DESC, product_id) AS revenue_rank_in_category,
+    row_number() OVER (ORDER BY total_revenue DESC, product_id) AS overall_revenue_rank,
+    {_money('total_revenue').replace(' AS DOUBLE)', '')} OVER (PARTITION BY category_group) AS DOUBLE) AS category_total_revenue,
+    count(*) OVER (PARTITION BY category_group) AS products_in_category
+  FROM dim_products WHERE total_revenue > 0)
+ORDER BY total_revenue DESC, product_id""", "dim_products")
+
+RFM_VALUE_SUMMARY_SQL = _compose(f"""
+SELECT segment, count(*) AS customer_count, {_r2(_mean_money('lifetime_value'))} AS avg_ltv, round(avg(total_orders) * 10) / 10 AS avg_orders
+FROM (
+  SELECT *, CASE WHEN r >= 4 AND f >= 4 AND m >= 4 THEN 'VIP' WHEN r >= 3 AND f >= 3 THEN 'Loyal' WHEN r >= 3 THEN 'Regular'
+    WHEN r >= 2 THEN 'At Risk' ELSE 'Churned' END AS segment
+  FROM (SELECT *, ntile(5) OVER (ORDER BY days_since_last_order DESC, user_id) AS r, ntile(5) OVER (ORDER BY total_orders, user_id) AS f,
+          ntile(5) OVER (ORDER BY lifetime_value, user_id) AS m FROM dim_users))
+GROUP BY segment""", "dim_users")
+
+COHORT_RETENTION_BY_CHANNEL_SQL = _compose(f"""
+, bought AS (
+  SELECT user_id, CAST(date_trunc('month', order_date) AS DATE) AS month,
+    CAST(date_trunc('month', min(order_date) OVER (PARTITION BY user_id)) AS DATE) AS cohort_month
+  FROM order_rollup WHERE order_status = 'Complete')
+, cells AS (
+  SELECT u.acquisition_channel, cohort_month, date_diff('month', cohort_month, month) AS period_number, count(DISTINCT b.user_id) AS customers
+  FROM bought b LEFT JOIN stage_users u ON u.user_id = b.user_id GROUP BY ALL)
+SELECT *, {_r2('customers * 100.0::DOUBLE / cohort_size')} AS retention_rate
+FROM (SELECT *, max(customers) FILTER (WHERE period_number = 0) OVER (PARTITION BY acquisition_channel, cohort_month) AS cohort_size
+      FROM cells)""".strip(), "order_rollup", "stage_users")
+
+PRODUCT_PERCENTILE_TIERS_SQL = _compose(f"""
+, sold AS (
+  SELECT p.category, p.margin_percentage / 100 AS margin, l.revenue
+  FROM dim_products p JOIN (SELECT product_id, {_money('unit_price')} AS revenue FROM order_items_enriched WHERE NOT is_returned GROUP BY 1) l
+    ON l.product_id = p.product_id)
+, cuts AS (SELECT quantile_cont(revenue, 0.3) AS p30, quantile_cont(revenue, 0.7) AS p70, quantile_cont(revenue, 0.9) AS p90 FROM sold)
+SELECT category, CASE WHEN revenue >= p90 AND margin >= 0.3 THEN 'Star' WHEN revenue >= p70 THEN 'High Performer'
+    WHEN revenue >= p30 THEN 'Good' ELSE 'Average' END AS performance_tier,
+  count(*) AS product_count, round({_money('revenue')}) AS category_revenue, round(avg(margin * 100) * 10) / 10 AS avg_margin_pct
+FROM sold, cuts GROUP BY 1, 2""".strip(), "dim_products", "order_items_enriched")
+
+METRIC_ANOMALY_SCORES_SQL = f"""
+SELECT *, coalesce(abs(anomaly_score) > 3, false) AS is_anomaly
+FROM (
+  SELECT *, (metric_value - training_avg) / nullif(training_stddev, 0) AS anomaly_score
+  FROM (
+    SELECT *, avg(metric_value) OVER w AS training_avg, stddev_samp(metric_value) OVER w AS training_stddev,
+      count(metric_value) OVER w AS training_set_size
+    FROM ({COLUMN_HEALTH_METRICS_SQL})
+    WINDOW w AS (PARTITION BY table_name, column_name, metric_name ORDER BY bucket_start ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING)))"""
+
+ANOMALY_SENSITIVITY_SQL = """
+SELECT table_name, column_name, metric_name, bucket_start, anomaly_score, {tests}
+FROM ({scores}) QUALIFY row_number() OVER (PARTITION BY table_name, column_name, metric_name ORDER BY bucket_start DESC) = 1""".format(
+    scores=METRIC_ANOMALY_SCORES_SQL,
+    tests=", ".join(f"coalesce(abs(anomaly_score) > {t}, false) AS exceeds_{t.replace('.', '_')}" for t in ("1.5", "2.0", "2.5", "3.0", "3.5", "4.0", "4.5")))
+
 REFERENCE_SQL = {
+    "executive_dashboard": EXECUTIVE_DASHBOARD_SQL,
+    "product_performance_report": PRODUCT_PERFORMANCE_SQL,
+    "rfm_value_summary": RFM_VALUE_SUMMARY_SQL,
+    "cohort_retention_by_channel": COHORT_RETENTION_BY_CHANNEL_SQL,
+    "product_percentile_tiers": PRODUCT_PERCENTILE_TIERS_SQL,
+    "metric_anomaly_scores": METRIC_ANOMALY_SCORES_SQL,
+    "anomaly_sensitivity_latest": ANOMALY_SENSITIVITY_SQL,
     "column_metrics_by_dimension": COLUMN_METRICS_BY_DIMENSION_SQL,
     "active_customers_rolling": ACTIVE_CUSTOMERS_ROLLING_SQL,
     "revenue_cube": REVENUE_CUBE_SQL,

@@ -39,6 +39,8 @@ def write_table(
     """Replace the whole table at ``path`` and return it as stored. ``metrics`` are counted on the way by ``observe``."""
     if partition_col:
         partitioned_write(df, path, partition_col, sort_by, observe=observe, metrics=metrics)
+        # without rows there are no files to take the columns from
+        return df.sparkSession.read.schema(df.select(*[c for c in df.columns if c != partition_col], partition_col).schema).parquet(path)
     else:
         (df.observe(observe, *metrics) if observe else df).write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -8,7 +8,7 @@ from shoplens.plans import jobs
 from shoplens.plans.reference_sql import REFERENCE_SQL
 from tests.compare import diff, duck
 
-ORDERED = {"customer_cohorts_report"}
+ORDERED = {"customer_cohorts_report", "executive_dashboard", "product_performance_report"}
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +24,8 @@ def test_query_matches_reference_sql(spark, cons, name):
 
 
 @pytest.mark.parametrize("name", ["dim_users", "fct_orders", "fct_daily_revenue", "session_summary",
-                                  "rfm_quintile_segments", "dedupe_users_by_email"])
+                                  "rfm_quintile_segments", "dedupe_users_by_email", "executive_dashboard",
+                                  "product_performance_report", "column_metrics_by_dimension", "active_customers_rolling"])
 def test_query_matches_reference_sql_on_odd_rows(spark, data_root, name):
     location = os.path.join(data_root, "odd")
     if not os.path.isdir(location):
