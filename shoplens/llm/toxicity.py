@@ -43,7 +43,9 @@ def terms(words: list[str]) -> Iterator[str]:
 
 
 class Trie:
-    """A lexicon as nested dictionaries; the key "" holds a term's weight, "*" that of a stem."""
+    """A lexicon as nested dictionaries by letter; ``TERM`` and ``STEM`` hold weights and are longer than any letter."""
+
+    TERM, STEM = "term", "stem"
 
     def __init__(self, weights: dict[str, float]):
         self.root: dict = {}
@@ -51,7 +53,7 @@ class Trie:
             node = self.root
             for letter in term.rstrip("*"):
                 node = node.setdefault(letter, {})
-            node["*" if term.endswith("*") else ""] = weight
+            node[self.STEM if term.endswith("*") else self.TERM] = weight
 
     def exact(self, word: str) -> float:
         """The largest weight among the word itself and stems that it begins with."""
@@ -60,8 +62,8 @@ class Trie:
             node = node.get(letter)
             if node is None:
                 return best
-            best = max(best, node.get("*", 0.0))
-        return max(best, node.get("", 0.0))
+            best = max(best, node.get(self.STEM, 0.0))
+        return max(best, node.get(self.TERM, 0.0))
 
     def near(self, word: str) -> float:
         """The largest weight of a whole term one edit away: the automaton walks the trie with the word and may
@@ -70,11 +72,11 @@ class Trie:
         while work:
             node, at, free = work.pop()
             if at == len(word) and not free:
-                best = max(best, node.get("", 0.0))
+                best = max(best, node.get(self.TERM, 0.0))
             if at < len(word) and (child := node.get(word[at])):
                 work.append((child, at + 1, free))
             if free:
-                work += [(c, i, False) for k, c in node.items() if len(k) == 1 and k != "*" for i in (at, at + 1) if i <= len(word)]
+                work += [(c, i, False) for k, c in node.items() if len(k) == 1 for i in (at, at + 1) if i <= len(word)]
                 if at < len(word):
                     work.append((node, at + 1, False))
         return best
