@@ -12,15 +12,18 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-
 from shoplens.llm.byte_level import alphabet
 from shoplens.llm.text import id_and_text, map_texts
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space that the pattern's engine can't be trusted with: it goes back over it letter by letter and gives up.
+LONG_SPACE = 100_000
+SPACES = regex.compile(r"\p{White_Space}{%d,}" % LONG_SPACE)
 END_OF_DOCUMENT = 1
 #: A rest below this many tokens is not cut again: its class wastes at most a token or two per piece.
 SHORT = 64
@@ -46,6 +49,16 @@ class WordIds(dict):
         self.special = tuple(special)
 
     def encode(self, text: str) -> bytes:
+        """Ids of any text. Very long white space is one word to the pattern, except for its last character if a word
+        follows, so it is cut out and encoded as it is."""
+        out, at = [], 0
+        for run in SPACES.finditer(text) if len(text) > LONG_SPACE else ():
+            end = run.end() if run.end() == len(text) or text.startswith(self.special, run.end()) else run.end() - 1
+            out += [self.encode_short(text[at : run.start()]), array("I", self.codec._encode_single_piece(text[run.start() : end])).tobytes()]
+            at = end
+        return b"".join([*out, self.encode_short(text[at:])])
+
+    def encode_short(self, text: str) -> bytes:
         if any(t in text for t in self.special):
             return array("I", self.codec.encode(text, allowed_special="all")).tobytes()
         return array("I", self.codec.encode_ordinary(text)).tobytes()
