@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -145,7 +146,9 @@ def _signature_rows(texts: DataFrame, common: np.ndarray) -> DataFrame:
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of documents with a common signature; of large groups the pairs with the first document, and the
-    group itself (large = true: a is the signature)."""
+    group itself (large = true: a is a hash of its members). Near copies have many signatures in common, which
+    make the same group again and again: a task returns it once."""
+    known: set[int] = set()
     for table in runs(batches, "signature"):
         keys, docs = table["signature"].to_numpy(), table["doc_id"].to_numpy()
         first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
@@ -157,13 +160,18 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             a.append(members[:, i].ravel())
             b.append(members[:, j].ravel())
         groups = np.repeat(sizes > LARGE, sizes)
+        large = [(begin, size, xxhash.xxh3_64_intdigest(docs[begin : begin + size].tobytes())) for begin, size in zip(first[sizes > LARGE], sizes[sizes > LARGE])]
+        new = {key: (begin, size) for begin, size, key in large if key not in known}
+        known.update(new)
+        names = np.repeat(np.fromiter(new, np.uint64, len(new)).view(np.int64), [size for _, size in new.values()])
+        members = np.concatenate([docs[begin : begin + size] for begin, size in new.values()]) if new else docs[:0]
         a.append(np.repeat(docs[first], sizes)[groups])
         b.append(docs[groups])
         a, b = np.concatenate(a), np.concatenate(b)
         pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)])[:, a != b], axis=1)
-        for large, x, y in ((False, *pairs), (True, keys[groups], docs[groups])):
+        for is_group, x, y in ((False, *pairs), (True, names, members)):
             if len(x):
-                yield pa.record_batch([pa.array(np.full(len(x), large)), pa.array(x), pa.array(y)], names=["large", "a", "b"])
+                yield pa.record_batch([pa.array(np.full(len(x), is_group)), pa.array(x), pa.array(y)], names=["large", "a", "b"])
 
 
 def _near(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -260,7 +268,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     met.write.parquet(f"{folder}/met")
     met = spark.read.parquet(f"{folder}/met")
     near = _near(met.where("not large").select("a", "b").distinct(), profiles).checkpoint()
-    groups = met.where("large").select(F.col("a").alias("signature"), F.col("b").alias("doc_id"))
+    groups = met.where("large").select(F.col("a").alias("signature"), F.col("b").alias("doc_id")).distinct()
     groups = groups.join(profiles.select("doc_id", "first"), "doc_id").select("signature", F.col("first").alias("node")).distinct().checkpoint()
     # only texts that may be compared are stored and shuffled again
     asked = near.select(F.col("a").alias("doc_id")).unionAll(near.select("b")).unionAll(groups.select("node")).distinct()
