@@ -26,9 +26,20 @@ def quality_stage(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 
 def duplicate_stage(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates, one row per id."""
-    firsts = shingle_join.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates: that with the smallest id.
+
+    Where ids are missing or repeated, rows are numbered first and compared by their numbers, so no text is lost for
+    the sake of its id, and the first row of a group stays.
+    """
+    key = "doc_id"
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").head(1):
+        key = max(docs.columns, key=len) + "_row"
+        folder = run_folder(spark, "numbered")
+        docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(folder)
+        docs = spark.read.parquet(folder)
+    firsts = shingle_join.near_duplicates(docs, id_col=key).where("doc_id = component_id").select(F.col("doc_id").alias(key))
+    kept = docs.join(firsts, key, "left_semi")
+    return kept if key == "doc_id" else kept.drop(key)
 
 
 def passage_stage(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
