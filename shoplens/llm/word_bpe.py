@@ -8,9 +8,11 @@ import json
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -18,6 +20,8 @@ from shoplens.llm.byte_level import alphabet
 from shoplens.llm.text import id_and_text, map_texts
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+#: Letters from which on a word is merged with a heap.
+LONG_WORD = 100
 #: Words that a task remembers with their tokens.
 REMEMBERED = 400_000
 ENCODED = "doc_id long, token_ids string, decoded string"
@@ -32,6 +36,7 @@ class WordBpe:
         model = spec["model"]
         self.end, self.vocab = model["end_of_word_suffix"], model["vocab"]
         self.token = {i: t for t, i in self.vocab.items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+        self.number = {i: str(i) for i in self.token}
         self.ranks = {tuple(m if isinstance(m, list) else m.split(" ")): k for k, m in enumerate(model["merges"])}
         #: The longest token that begins with the same three letters.
         self.reach: dict[str, int] = {}
@@ -79,6 +84,8 @@ class WordBpe:
 
     def merge(self, symbols: list[str]) -> list[int]:
         """Exact encoding: merge the pair of lowest rank, the leftmost of equal ones, until none is left."""
+        if len(symbols) > LONG_WORD:
+            return self.merge_long(symbols)
         rank, never = self.ranks.get, len(self.ranks)
         ranks = [rank(p, never) for p in zip(symbols, symbols[1:])]
         while ranks and (low := min(ranks)) < never:
@@ -91,6 +98,28 @@ class WordBpe:
                 ranks[k] = rank((symbols[k], symbols[k + 1]), never)
         return [self.vocab[s] for s in symbols]
 
+    def merge_long(self, symbols: list[str]) -> list[int]:
+        """The same for a long word. Pairs wait in a heap and know their symbols, so outdated ones are seen."""
+        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
+        waiting = []
+
+        def wait(k: int) -> None:
+            if 0 <= k and after[k] < len(symbols) and (rank := self.ranks.get((symbols[k], symbols[after[k]]))) is not None:
+                heappush(waiting, (rank, k, after[k], len(symbols[k]), len(symbols[after[k]])))
+
+        for k in range(len(symbols)):
+            wait(k)
+        while waiting:
+            _, k, other, *sizes = heappop(waiting)
+            if after[k] != other or [len(symbols[k]), len(symbols[other])] != sizes:
+                continue
+            symbols[k], symbols[other], after[k] = symbols[k] + symbols[other], "", after[other]
+            if after[k] < len(symbols):
+                before[after[k]] = k
+            wait(before[k])
+            wait(k)
+        return [self.vocab[s] for s in symbols if s]
+
     def symbols(self, text: str) -> list[str]:
         """The single characters of a token or word, the end mark with the last one."""
         if text.endswith(self.end) and len(text) > len(self.end):
@@ -149,21 +178,26 @@ class Chunks(dict):
                 plain_letters = piece.isascii() and piece.isalnum()
                 yield (piece if plain_letters else "".join(map(self.bpe.letters.__getitem__, piece.encode("utf-8")))) + self.bpe.end
 
-    def prepare(self, texts: list[list[str]]) -> None:
-        """Know every chunk of ``texts``. Once too many are remembered, those that these texts don't have go."""
-        needed = set().union(*texts)
+    def prepare(self, chunks: list[str]) -> None:
+        """Know all of ``chunks``. Once too many are remembered, the others go."""
+        needed = set(chunks)
         if len(self) > REMEMBERED:
             for chunk in [c for c in self if c not in needed]:
                 del self[chunk]
         self.learn(needed.difference(self))
 
     def learn(self, chunks: Iterable[str]) -> None:
-        found = {c: list(self.words(c)) for c in chunks}
+        end = self.bpe.end
+        # most chunks are plain words, which need no pattern
+        found = {c: [c.lower() + end] if c.isascii() and c.isalpha() else list(self.words(c)) for c in chunks}
         words = list({w for ws in found.values() for w in ws if isinstance(w, str)})
         ids = dict(zip(words, self.bpe.encode(words)))
+        number, token = self.bpe.number, self.bpe.token
         for chunk, ws in found.items():
-            tokens = [t for w in ws for t in ([w] if isinstance(w, int) else ids[w])]
-            self[chunk] = (" ".join(map(str, tokens)), " ".join(map(self.bpe.token.__getitem__, tokens)))
+            tokens = ids.get(ws[0]) if len(ws) == 1 else None
+            if tokens is None:
+                tokens = [t for w in ws for t in ([w] if isinstance(w, int) else ids[w])]
+            self[chunk] = (" ".join([number[t] for t in tokens]), " ".join([token[t] for t in tokens]))
 
 
 @lru_cache(maxsize=1)
@@ -183,17 +217,17 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = known_chunks(tokenizer)
         for batch in batches:
-            texts = []
-            for text in batch["text"].to_pylist():
-                for space in "\t\n\v\f\r":
-                    text = text.replace(space, " ")
-                texts.append(text.split(" "))
-            chunks.prepare(texts)
-            ids, decoded = [], []
-            for text in texts:
-                found = [pair for pair in map(chunks.__getitem__, text) if pair[0]]
-                ids.append(" ".join([p[0] for p in found]))
-                decoded.append(" ".join([p[1] for p in found]))
-            yield pa.record_batch([batch["doc_id"], pa.array(ids, pa.string()), pa.array(decoded, pa.string())], names=["doc_id", "token_ids", "decoded"])
+            # every different chunk is looked up once; the texts are put together from their places among them
+            texts = pc.split_pattern(pc.replace_substring_regex(batch["text"], "[\\t-\\r]", " "), " ")
+            places = texts.flatten().dictionary_encode()
+            kinds = places.dictionary.to_pylist()
+            chunks.prepare(kinds)
+            found = [chunks[kind] for kind in kinds]
+            filled = np.fromiter((bool(ids) for ids, _ in found), bool, len(found))[places.indices.to_numpy()]
+            kept = places.indices.filter(pa.array(filled))
+            offsets = texts.offsets.to_numpy()
+            offsets = pa.array(np.concatenate([[0], np.cumsum(filled)])[offsets - offsets[0]].astype(np.int32))
+            joined = [pc.binary_join(pa.ListArray.from_arrays(offsets, pa.array([f[side] for f in found], pa.string()).take(kept)), " ") for side in (0, 1)]
+            yield pa.record_batch([batch["doc_id"], *joined], names=["doc_id", "token_ids", "decoded"])
 
     return map_texts(id_and_text(docs, id_col, text_col), work, ENCODED)
