@@ -62,18 +62,19 @@ def latest_value(df: DataFrame, col: str):
 
 
 def rebuild_orders(
-    spark: SparkSession, path: str, rollup: DataFrame, label: str, cfg: RunConfig = DEFAULT_CONFIG, carry_history: bool = True
-) -> DataFrame:
+    spark: SparkSession, path: str, stored: DataFrame, rollup: DataFrame, label: str, cfg: RunConfig = DEFAULT_CONFIG, carry_history: bool = True
+) -> tuple[DataFrame, DataFrame]:
     """Upsert these orders into the stored order fact, numbered on from each buyer's stored earlier ones.
 
-    ``rollup`` must hold all later orders of its buyers too. Returns the rows as upserted.
+    ``stored`` is the fact at ``path``; ``rollup`` must hold all later orders of its buyers too. Returns the new table
+    and the rows upserted.
     """
     slice_ = write_table(rollup, _new_path(path, f"{label}-slice"))
-    seeds = maintenance.sequence_seeds(spark.read.parquet(path), slice_) if carry_history else None
+    seeds = maintenance.sequence_seeds(stored, slice_) if carry_history else None
     batch = write_table(stored_fct_orders(maintenance.continue_sequence(slice_, seeds, cfg)), _new_path(path, f"{label}-batch"))
     # order ids are unique in the batch: it is grouped by order_id
-    upsert_partitions(spark, path, batch, "order_id", ORDER_PARTITION, _new_path(path, label), FACT_SORT, check_keys=False)
-    return batch
+    table = upsert_partitions(spark, path, batch, "order_id", ORDER_PARTITION, _new_path(path, label), FACT_SORT, check_keys=False)
+    return table, batch
 
 
 def incremental_orders(
@@ -92,17 +93,17 @@ def incremental_orders(
     if not table_exists(spark, path):
         return build_fct_orders_table(spark, path, m)
     finish_upsert(spark, path, ORDER_PARTITION)
+    stored = spark.read.parquet(path)
     cutoff = journal.unfinished(spark, path).get("cutoff_micros")
     if cutoff is None:
-        latest = spark.read.parquet(path).agg(F.unix_micros(F.max("order_date"))).first()[0]
+        latest = stored.agg(F.unix_micros(F.max("order_date"))).first()[0]
         if latest is None:
             return build_fct_orders_table(spark, path, m)
         cutoff = latest - timedelta(days=cfg.lookback_days) // timedelta(microseconds=1)
         journal.note(spark, path, cutoff_micros=cutoff)
     recent = F.col("order_date") >= F.timestamp_micros(F.lit(cutoff))
     rollup = orders.order_rollup(m.stage_orders.where(recent), m.order_items_enriched.where(recent))
-    rebuild_orders(spark, path, rollup, "orders", cfg, carry_history)
-    return spark.read.parquet(path)
+    return rebuild_orders(spark, path, stored, rollup, "orders", cfg, carry_history)[0]
 
 
 # ------------------------------------------------------------------ daily revenue

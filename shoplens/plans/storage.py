@@ -121,7 +121,7 @@ def upsert_partitions(
         journal.note(spark, path, staged=staged)
         _publish(spark, path, partition_col, **staged)
     journal.note(spark, path, ended=True)
-    return spark.read.parquet(path)
+    return spark.read.schema(target.schema).parquet(path)
 
 
 def replace_table(spark: SparkSession, path: str, df: DataFrame, staging: str) -> DataFrame:

@@ -280,7 +280,7 @@ def stream_orders_to_fct(
             since = touched.groupBy("user_id").agg(F.min("created_at").alias("_since"))
             later = latest_headers(versions).join(since, "user_id").where(F.col("created_at") >= F.col("_since")).drop("_since")
             m = ShopModels(spark, location, cfg, raw={"shop_orders": later})
-            rebuilt = refresh.rebuild_orders(spark, fct_path, m.order_rollup, f"batch-{batch_id}", cfg)
+            _, rebuilt = refresh.rebuild_orders(spark, fct_path, spark.read.parquet(fct_path), m.order_rollup, f"batch-{batch_id}", cfg)
             if maintain_daily:
                 dates = rebuilt.select(F.to_date("order_date").alias("d")).unionByName(touched.select(F.to_date("created_at").alias("d")))
                 # bounded by the number of dates
