@@ -207,6 +207,27 @@ def test_passages_with_a_quarter_of_their_words_changed(spark):
         assert len({*zip(a.tolist(), x.tolist())} & {*zip(b.tolist(), y.tolist())}) >= 5
 
 
+def test_recall_of_passages_with_replaced_added_and_left_out_words(spark):
+    """Each document takes 70 words of its own earlier one, a fifth of them changed in one of three ways."""
+    rng, rows = random.Random(8), []
+    for k in range(150):
+        shared, changed = prose(1000 + k, 70).split(), []
+        for word in shared:
+            hit = rng.random() < 0.2
+            changed += [[word], ([f"other{len(changed)}"], [f"more{len(changed)}", word], [])[k % 3]][hit]
+        rows += [(k, f"{prose(2000 + k)} {' '.join(shared)} {prose(3000 + k)}"), (k + 1000, f"{prose(4000 + k)} {' '.join(changed)} {prose(5000 + k)}")]
+    found = {r.doc_id: r.source_ids for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(source == [doc - 1000] for doc, source in found.items())
+    for kind in range(3):
+        assert sum(k + 1000 in found for k in range(kind, 150, 3)) >= 45
+
+
+def test_cutting_passages_leaves_clashing_columns_alone(spark):
+    docs = spark.createDataFrame([(1, "a b c d", "x", 5), (2, "a b", "y", 6)], "doc_id long, text string, _spans string, _of int")
+    spans = spark.createDataFrame([(1, 1, 3), (2, 0, 2)], "doc_id long, begin int, end int")
+    assert [tuple(r) for r in passages.cut_passages(docs, spans).collect()] == [(1, "a d", "x", 5)]
+
+
 def test_passages_whose_seeds_also_stand_alone_in_earlier_documents(spark):
     shared, texts = prose(70, 60).split(), []
     for shape in passages.SHAPES:
