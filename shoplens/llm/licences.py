@@ -127,17 +127,21 @@ def match(text: str) -> list[tuple[str, int, int, list[str]]]:
     """(licence, start, end, sentence identifiers), longest rules first; no sentence serves two licences."""
     found = known_sentences(text) if WORTH.search(text) else []
     out, used = [], set()
+    places: dict[str, list[int]] = {}
+    for at, sentence in enumerate(found):
+        places.setdefault(sentence[3], []).append(at)
     for licence, rule in sorted(RULES, key=lambda r: -len(r[1])):
-        for first in range(len(found)):
-            at, picked = first, []
-            for key in rule:
-                while at < len(found) and (found[at][3] != key or at in used):
+        for first in places.get(rule[0], ()):
+            picked = [first] if first not in used else []
+            for key in rule[1:] if picked else ():
+                at = picked[-1] + 1
+                near = found[picked[-1]][0] + GAP + 1
+                while at < len(found) and found[at][0] <= near and (found[at][3] != key or at in used):
                     at += 1
-                if at == len(found) or picked and found[at][0] - found[picked[-1]][0] > GAP + 1:
+                if at == len(found) or found[at][0] > near:
                     break
                 picked.append(at)
-                at += 1
-            if len(picked) == len(rule) and picked[0] == first:
+            if len(picked) == len(rule):
                 used.update(picked)
                 out.append((licence, found[first][1], found[picked[-1]][2], list(rule)))
     return sorted(out, key=lambda x: (x[1], x[0]))

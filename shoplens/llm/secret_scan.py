@@ -7,10 +7,12 @@ from __future__ import annotations
 import binascii
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,10 @@ BASE64_LEAST = 16
 BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
 #: Runs of base64 letters with nothing but a line break and indentation between them, or one long run.
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]++(?:[\x20\t]*\r?\n[\x20\t]*[A-Za-z0-9+/_-]++)++={0,2}|[A-Za-z0-9+/_-]{%d,}+={0,2}" % BASE64_LEAST)
+#: How gzip data begins in base64, and zlib data after something that isn't a part of it.
+PACKED = re.compile(r"H4sI|(?<=[/_-])e[AFJN]")
+#: Unpacked data is scanned in windows of so many bytes, which have so many in common.
+WINDOW, OVERLAP = 1 << 20, 1 << 12
 MARK = "[SECRET]"
 FOUND = "doc_id long, findings array<struct<kind: string, start: int, end: int, depth: int>>"
 
@@ -41,6 +47,8 @@ def _runs(letters: bytes) -> bytes:
 
 
 HEX_RUN = _runs(b"0123456789abcdef")
+#: A run of readable bytes as long as the shortest secret.
+READABLE_RUN, READABLE = _runs(bytes(range(32, 127))), b"1" * 12
 
 
 def scan(text: str, data: bytes) -> Iterator[tuple[str, int, int]]:
@@ -84,25 +92,41 @@ def escaped_layer(text: str) -> tuple[str, Place] | None:
     return "".join(out), lambda a, b: (starts[a], ends[b - 1])
 
 
-def _inflate(data: bytes) -> bytes:
-    """What a gzip or zlib stream holds, up to where it is damaged."""
-    stream, out = zlib.decompressobj(47), []
+def _inflate(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    """What a gzip or zlib stream holds, in small pieces, up to where it is damaged."""
+    stream = zlib.decompressobj(47)
     try:
-        for k in range(0, len(data), 64):
-            out.append(stream.decompress(data[k : k + 64]))
+        for piece in pieces:
+            for k in range(0, len(piece), 64):
+                yield stream.decompress(piece[k : k + 64])
+                if stream.eof:
+                    return
     except zlib.error:
         pass
-    return b"".join(out)
 
 
 def _unpacked(data: bytes) -> Iterator[bytes]:
-    """Bytes and what is left as gzip and zlib layers around them are undone, also of data that unpacks to itself."""
-    seen: set[bytes] = set()
-    while data and data not in seen:
-        yield data
-        seen.add(data)
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 6:
-            data = _inflate(data)
+    """Bytes, then windows of what is left as gzip and zlib layers around them are undone one after the other, also of
+    data that unpacks to itself. No layer is held whole, whatever it grows to."""
+    yield data
+    seen, head, depth = {xxhash.xxh3_128_digest(data)}, data[:7], 0
+    while head[:2] == b"\x1f\x8b" or head[:1] == b"\x78" and len(head) > 6:
+        depth += 1
+        pieces: Iterable[bytes] = [data]
+        for _ in range(depth):
+            pieces = _inflate(pieces)
+        head, window, whole = b"", bytearray(), xxhash.xxh3_128()
+        for piece in pieces:
+            whole.update(piece)
+            window += piece
+            head = head if len(head) > 6 else (head + piece)[:7]
+            if len(window) >= WINDOW:
+                yield bytes(window)
+                del window[:-OVERLAP]
+        yield bytes(window)
+        if whole.digest() in seen:
+            return
+        seen.add(whole.digest())
 
 
 def _base64_spans(text: str) -> Iterator[tuple[int, int, str]]:
@@ -118,7 +142,7 @@ def _base64_spans(text: str) -> Iterator[tuple[int, int, str]]:
             while last < len(lines) and sizes[last] == sizes[first]:
                 last += 1
             stop = last + (last < len(lines) and sizes[last] < sizes[first])
-            for begin in {first, max(0, first - 1)}:
+            for begin in sorted({first, max(0, first - 1)}, reverse=True):
                 letters = "".join(text[a:b] for a, b in lines[begin:stop])
                 if len(letters) >= BASE64_LEAST:
                     yield lines[begin][0], m.end() if stop == len(lines) else lines[stop - 1][1], letters
@@ -127,13 +151,23 @@ def _base64_spans(text: str) -> Iterator[tuple[int, int, str]]:
 
 def base64_layers(text: str) -> Iterator[tuple[str, Place]]:
     """Texts that stand in base64, compressed or not; all of such a text comes from its whole string. Bytes that
-    are no text stay in it as marks, so that what is readable around them can be scanned."""
+    are no text stay in it as marks, so that what is readable around them can be scanned. A path or name before such
+    a string may look like a part of it, so it is read from each of its first four letters, and from where packed data begins."""
+    clear = set()  # ends of strings that need nothing before them
     for start, end, letters in _base64_spans(text):
         if letters.isalpha() and letters[1:].islower():
             continue
-        body = letters[: len(letters) - (len(letters) % 4 == 1)].replace("-", "+").replace("_", "/")
-        for plain in _unpacked(binascii.a2b_base64(body + "=" * (-len(body) % 4))):
-            yield plain.decode("utf-8", "replace"), lambda a, b, span=(start, end): span
+        packed = {m.start() for m in PACKED.finditer(letters)}
+        for first in [0] if end in clear else sorted({0, 1, 2, 3} | packed):
+            body = letters[first : len(letters) - ((len(letters) - first) % 4 == 1)].replace("-", "+").replace("_", "/")
+            data = binascii.a2b_base64(body + "=" * (-len(body) % 4))
+            if first in packed or READABLE in data.translate(READABLE_RUN):
+                if not first:
+                    clear.add(end)
+            elif first:
+                continue
+            for plain in _unpacked(data):
+                yield plain.decode("utf-8", "replace"), lambda a, b, span=(start, end): span
 
 
 def _outermost(found: dict[tuple[str, int, int], int]) -> list[tuple[str, int, int, int]]:
@@ -154,19 +188,28 @@ def findings(text: str) -> list[tuple[str, int, int, int]]:
     back to themselves end.
     """
     found: dict[tuple[str, int, int], int] = {}
-    work: list[tuple[str, Place, int]] = [(text, lambda a, b: (a, b), 0)]
-    seen = {(text, 0, len(text))}
+    seen = {(xxhash.xxh3_128_digest(text.encode("utf-8", "surrogatepass")), 0, len(text))}
+
+    def inner(layer: str, place: Place, depth: int) -> Iterator[tuple[str, Place, int]]:
+        """The layers that stand in this one, read one at a time."""
+        escaped = [escaped_layer(layer)] if "%" in layer or "\\" in layer else []
+        for plain, origin in chain(filter(None, escaped), base64_layers(layer)):
+            key = (xxhash.xxh3_128_digest(plain.encode("utf-8", "surrogatepass")), *place(*origin(0, len(plain)))) if plain else None
+            if key and key not in seen:
+                seen.add(key)
+                yield plain, lambda a, b, g=origin: place(*g(a, b)), depth + 1
+
+    work = [iter([(text, lambda a, b: (a, b), 0)])]
     while work:
-        layer, place, depth = work.pop(0)
-        data = layer.encode("utf-8", "surrogatepass")
-        for kind, a, b in scan(layer, data):
-            found.setdefault((kind, *place(a, b)), depth)
-        inner = [escaped_layer(layer)] if "%" in layer or "\\" in layer else []
-        inner += base64_layers(layer)
-        for plain, origin in filter(None, inner):
-            if plain and (layer_key := (plain, *place(*origin(0, len(plain))))) not in seen:
-                seen.add(layer_key)
-                work.append((plain, lambda a, b, f=place, g=origin: f(*g(a, b)), depth + 1))
+        step = next(work[-1], None)
+        if step is None:
+            work.pop()
+            continue
+        layer, place, depth = step
+        for kind, a, b in scan(layer, layer.encode("utf-8", "surrogatepass")):
+            key = (kind, *place(a, b))
+            found[key] = min(depth, found.get(key, depth))
+        work.append(inner(*step))
     order = list(KINDS)
     return sorted(_outermost(found), key=lambda x: (x[1], order.index(x[0]), x[2]))
 

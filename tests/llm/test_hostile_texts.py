@@ -1,15 +1,19 @@
 """Texts that once stopped a job, and the stages of the corpus pipeline. All texts are made up."""
 
+import base64
+import gzip
 import os
 import random
 import time
+import tracemalloc
+import zlib
 from array import array
 
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from shoplens.llm import packing, shingle_join, toxicity, word_bpe
+from shoplens.llm import licences, packing, secret_scan, shingle_join, toxicity, word_bpe
 from shoplens.sources import run_folder
 from tests.llm.test_text_operators import path, prose
 
@@ -42,6 +46,32 @@ def test_a_star_inside_a_word_is_a_letter():
     assert trie.near("s*um") == 3.0 and trie.near("brute*x") == 0.0
 
 
+def test_wrapped_secrets_after_a_path_or_name():
+    """The credentials are invented for the test."""
+    secret = b"password=hunter2hunter2"
+    for data in (secret, gzip.compress(secret), zlib.compress(secret), gzip.compress(gzip.compress(secret))):
+        wrapped = base64.b64encode(data).decode()
+        for before in ("", "https://example.com/r/", "x/", "id_", "ab/", "abc/"):
+            assert [f[0] for f in secret_scan.findings(f"see {before}{wrapped} there")] == ["assign"], before
+            assert wrapped not in secret_scan.hide(f"see {before}{wrapped} there")
+
+
+def test_data_that_grows_when_unpacked_is_scanned_in_windows():
+    """The credential is invented for the test and lies behind 60 MB of zeros."""
+    text = base64.b64encode(gzip.compress(b"0 " * 30_000_000 + b"password=hunter2hunter2 " + b"0 " * 1000)).decode()
+    tracemalloc.start()
+    assert [f[0] for f in secret_scan.findings(text)] == ["assign"]
+    assert tracemalloc.get_traced_memory()[1] < 30_000_000
+    tracemalloc.stop()
+
+
+def test_very_many_licence_notices_take_time_in_proportion():
+    notices = [licences.SENTENCES[k] for k in ("mit.grant", "mit.notice")]
+    start = time.monotonic()
+    assert [m[0] for m in licences.match(". ".join(notices * 3000))] == ["MIT"] * 3000
+    assert time.monotonic() - start < 20
+
+
 def test_a_large_group_is_returned_once(spark):
     texts = [prose(1, 60) + f" end{i}" for i in range(60)] + [prose(2, 60)]
     got = shingle_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
