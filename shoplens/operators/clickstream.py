@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from shoplens.functions import safe_div
 
 
+#: What a session's summary is made of.
+SESSION_COLUMNS = ["event_id", "session_id", "user_id", "event_timestamp", "event_category", "sequence_number"]
+
+
 def distinct_events(stage_events: DataFrame) -> DataFrame:
     return stage_events.where(F.col("session_id").isNotNull()).dropDuplicates(["event_id"])
 

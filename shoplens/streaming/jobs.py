@@ -135,15 +135,19 @@ def stream_session_rollup(
     log, table = os.path.join(out, "session_events"), os.path.join(out, "session_rollup")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        clickstream.distinct_events(batch).write.mode("overwrite").parquet(_batch_path(log, batch_id))
-        touched = spark.read.parquet(_batch_path(log, batch_id)).select("session_id").distinct()
-        if not touched.head(1):
+        narrow = batch.select(*clickstream.SESSION_COLUMNS)
+        clickstream.distinct_events(narrow).write.mode("overwrite").parquet(_batch_path(log, batch_id))
+        brought = spark.read.parquet(_batch_path(log, batch_id)).select("session_id")
+        if not brought.head(1):
             return
-        stored = spark.read.parquet(log).drop("batch_id").join(touched, "session_id", "left_semi")
-        rows = clickstream.session_summary(stored).withColumn("session_bucket", F.abs(F.xxhash64("session_id")) % SESSION_BUCKETS)
+        stored = spark.read.parquet(log).drop("batch_id")
+        # an int, as the folder names are read back
+        bucket = (F.abs(F.xxhash64("session_id")) % SESSION_BUCKETS).cast("int")
+        summary = lambda rows: clickstream.session_summary(rows).withColumn("session_bucket", bucket)
         if not table_exists(spark, table):
-            write_table(rows, table, "session_bucket", ("session_id",))
+            write_table(summary(stored), table, "session_bucket", ("session_id",))
         else:
+            rows = summary(stored.join(brought.distinct(), "session_id", "left_semi"))
             upsert_partitions(spark, table, rows, "session_id", "session_bucket", f"{table}__staging/{batch_id}",
                               ("session_id",), check_keys=False)
 

@@ -73,6 +73,8 @@ def test_late_and_repeated_events_count_in_sessions_and_hours(spark, scratch):
     location = f"file:{scratch}"
     sessions = streams.stream_session_rollup(spark, location, os.path.join(scratch, "s"), max_files_per_trigger=1)
     assert {r.session_id: r.events for r in sessions.collect()} == {"a": 3, "b": 1}
+    stored = spark.read.parquet(os.path.join(scratch, "s", "session_events")).drop("batch_id")
+    assert sorted(stored.columns) == sorted(clickstream.SESSION_COLUMNS)
     hours = streams.stream_event_category_counts(spark, location, os.path.join(scratch, "h"), max_files_per_trigger=1)
     assert sum(r.events for r in hours.collect()) == 5
     assert {r.event_category: r.users for r in hours.collect()}["Add to Cart"] == 1
