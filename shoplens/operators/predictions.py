@@ -6,6 +6,7 @@ predict, so nothing of the future reaches them, and training stays distributed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -15,11 +16,12 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import money_sum
 from shoplens.operators.visits import REVENUE_STATUSES
+from shoplens.sources.writers import storage_root
 
 FEATURES = [
     "orders", "spend", "recent_orders", "days_since_order", "tenure_days", "recent_events", "recent_cart_adds", "days_since_event",
@@ -35,20 +37,40 @@ def _sold(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("order_status").isin(*REVENUE_STATUSES) & F.col("user_id").isNotNull())
 
 
+def features_at(orders: DataFrame, stage_events: DataFrame, times: list[datetime], horizon_days: int = 0) -> DataFrame:
+    """(period, user_id, ``FEATURES``, buys): ``customer_features`` at each of ``times``, by its place in that list.
+
+    ``buys`` counts the customer's orders in the ``horizon_days`` from that time, as far as the latest of ``times``.
+    Orders and events are read and brought together once, however many times there are.
+    """
+    last = F.lit(max(times))
+    age = lambda at, c: F.datediff(F.lit(at.date()), F.to_date(c))
+
+    def per_period(rows: DataFrame, date: str, measures: Callable[[datetime, Column], dict[str, Column]]) -> DataFrame:
+        found = [measures(at, F.col(date) < F.lit(at)) for at in times]
+        periods = [F.struct(F.lit(k).alias("period"), *(c.alias(n) for n, c in m.items())) for k, m in enumerate(found)]
+        return rows.groupBy("user_id").agg(F.array(*periods).alias("_periods")).select("user_id", F.inline("_periods"))
+
+    bought = per_period(_sold(orders).where(F.col("order_date") < last), "order_date", lambda at, past: {
+        "orders": F.count_if(past), "spend": money_sum(F.when(past, F.col("order_total"))),
+        "recent_orders": F.count_if(past & (age(at, "order_date") <= RECENT_DAYS)),
+        "days_since_order": F.min(F.when(past, age(at, "order_date"))), "tenure_days": F.max(F.when(past, age(at, "order_date"))),
+        "buys": F.count_if(~past & (F.col("order_date") < F.lit(at + timedelta(days=horizon_days))))})
+    seen = stage_events.where((F.col("event_timestamp") < last) & F.col("user_id").isNotNull()).select(
+        "event_id", "user_id", "event_timestamp", (F.col("event_category") == "Add to Cart").alias("_cart")).dropDuplicates(["event_id"])
+    browsed = per_period(seen, "event_timestamp", lambda at, past: {
+        "recent_events": F.count_if(past & (age(at, "event_timestamp") <= RECENT_DAYS)),
+        "recent_cart_adds": F.count_if(past & (age(at, "event_timestamp") <= RECENT_DAYS) & F.col("_cart")),
+        "days_since_event": F.min(F.when(past, age(at, "event_timestamp")))})
+    known = (F.col("orders") > 0) | F.col("days_since_event").isNotNull()
+    missing = {c: NEVER if c.startswith("days_since") else 0 for c in FEATURES} | {"buys": 0}
+    rows = bought.join(browsed, ["user_id", "period"], "full_outer").where(known)
+    return rows.select("period", "user_id", *(F.col(c).cast("double").alias(c) for c in FEATURES), "buys").fillna(missing)
+
+
 def customer_features(orders: DataFrame, stage_events: DataFrame, at: datetime) -> DataFrame:
     """One row per customer who bought or browsed before ``at``: ``FEATURES`` as plain numbers."""
-    age = lambda c: F.datediff(F.lit(at.date()), F.to_date(c))
-    bought = _sold(orders).where(F.col("order_date") < F.lit(at)).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("orders"), money_sum(F.col("order_total")).alias("spend"),
-        F.count_if(age("order_date") <= RECENT_DAYS).alias("recent_orders"),
-        F.min(age("order_date")).alias("days_since_order"), F.max(age("order_date")).alias("tenure_days"))
-    seen = stage_events.where((F.col("event_timestamp") < F.lit(at)) & F.col("user_id").isNotNull()).dropDuplicates(["event_id"])
-    recent = age("event_timestamp") <= RECENT_DAYS
-    browsed = seen.groupBy("user_id").agg(
-        F.count_if(recent).alias("recent_events"), F.count_if(recent & (F.col("event_category") == "Add to Cart")).alias("recent_cart_adds"),
-        F.min(age("event_timestamp")).alias("days_since_event"))
-    missing = {c: NEVER if c.startswith("days_since") else 0 for c in FEATURES}
-    return bought.join(browsed, "user_id", "full_outer").select("user_id", *(F.col(c).cast("double").alias(c) for c in FEATURES)).fillna(missing)
+    return features_at(orders, stage_events, [at]).select("user_id", *FEATURES)
 
 
 def _vectors(rows: DataFrame) -> DataFrame:
@@ -63,14 +85,12 @@ def purchase_probability(orders: DataFrame, stage_events: DataFrame, at: datetim
     A logistic regression learns from the ``PERIODS`` periods of that length before ``at``. Without any customer
     in them there is nothing to learn, and the probability is NULL.
     """
-    examples = []
-    for k in range(1, PERIODS + 1):
-        start = at - timedelta(days=k * horizon_days)
-        later = _sold(orders).where((F.col("order_date") >= F.lit(start)) & (F.col("order_date") < F.lit(start + timedelta(days=horizon_days))))
-        buyers = later.select("user_id", F.lit(1.0).alias("label")).distinct()
-        examples.append(customer_features(orders, stage_events, start).join(buyers, "user_id", "left").fillna({"label": 0.0}))
-    known = _vectors(reduce(DataFrame.unionByName, examples)).select("features", "label")
-    now = customer_features(orders, stage_events, at)
+    storage_root(orders.sparkSession)
+    times = [at - timedelta(days=k * horizon_days) for k in range(PERIODS + 1)]
+    # the model passes over its examples several times
+    rows = features_at(orders, stage_events, times, horizon_days).checkpoint()
+    known = _vectors(rows.where("period > 0")).select("features", (F.col("buys") > 0).cast("double").alias("label"))
+    now = rows.where("period = 0").select("user_id", *FEATURES)
     if not known.head(1):
         return now.withColumn("probability", F.lit(None).cast("double"))
     model = LogisticRegression(regParam=0.001, maxIter=50).fit(known)

@@ -33,6 +33,17 @@ def test_features_end_at_the_cutoff(spark):
     assert sorted(map(tuple, before.collect())) == sorted(map(tuple, with_later.collect()))
 
 
+def test_features_of_several_times_in_one_pass(spark):
+    orders, events = _history(spark)
+    times = [AT - timedelta(days=30 * k) for k in range(3)]
+    rows = predictions.features_at(orders, events, times, 30).collect()
+    for k, at in enumerate(times):
+        alone = predictions.customer_features(orders, events, at).collect()
+        assert sorted(tuple(r)[1:-1] for r in rows if r.period == k) == sorted(map(tuple, alone))
+        bought = orders.where((F.col("order_date") >= F.lit(at)) & (F.col("order_date") < F.lit(min(AT, at + timedelta(days=30)))))
+        assert {r.user_id for r in rows if r.period == k and r.buys} == {r.user_id for r in bought.collect()}
+
+
 def test_clusters_part_buyers_from_lapsed_customers(spark):
     found = predictions.behavioural_clusters(predictions.customer_features(*_history(spark), AT), 2).collect()
     groups = {(r.cluster, r.user_id < 20) for r in found}
