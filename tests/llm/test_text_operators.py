@@ -238,6 +238,19 @@ def test_passages_whose_seeds_also_stand_alone_in_earlier_documents(spark):
     assert (row.doc_id, row.source_ids) == (300, [200]) and abs(row.begin - 80) < 3 and abs(row.end - 140) < 3
 
 
+def test_a_text_that_many_quote_is_not_repeated_for_each(spark, monkeypatch):
+    monkeypatch.setattr(passages, "SHARE", 10)
+    parts = [prose(900 + k, 60) for k in range(25)]
+    texts = [(0, " ".join(parts))] + [(k + 1, f"{prose(950 + k)} {part} {prose(980 + k)}") for k, part in enumerate(parts)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    chains = spark.createDataFrame([(k, 0, b"", b"") for k in range(1, 26)], "doc_id long, source_id long, here binary, there binary")
+    rows = passages.chains_by_text(chains, docs).collect()
+    assert sorted(r.text_id for r in rows if r.text is not None) == [0, 0, *range(26)]
+    assert {(r.text_id, r.share) for r in rows if r.side >= 0} <= {(r.text_id, r.share) for r in rows if r.side < 0}
+    found = passages.repeated_passages(docs).collect()
+    assert sorted((r.doc_id, r.source_ids) for r in found) == [(k, [0]) for k in range(1, 26)]
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in rng.normal(size=8) * rng.choice([0.1, 1, 3])]) for i in range(300)]
