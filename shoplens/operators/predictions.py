@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import money_sum
 from shoplens.operators.visits import REVENUE_STATUSES
-from shoplens.sources.writers import storage_root
+from shoplens.sources.writers import run_folder, storage_root
 
 FEATURES = [
     "orders", "spend", "recent_orders", "days_since_order", "tenure_days", "recent_events", "recent_cart_adds", "days_since_event",
@@ -93,7 +93,10 @@ def purchase_probability(orders: DataFrame, stage_events: DataFrame, at: datetim
     now = rows.where("period = 0").select("user_id", *FEATURES)
     if not known.head(1):
         return now.withColumn("probability", F.lit(None).cast("double"))
-    model = LogisticRegression(regParam=0.001, maxIter=50).fit(known)
+    # A fitted model holds its session, which can't go to tasks once metrics were observed in it; a stored one doesn't.
+    folder = run_folder(orders.sparkSession, "purchase-model")
+    LogisticRegression(regParam=0.001, maxIter=50).fit(known).save(folder)
+    model = LogisticRegressionModel.load(folder)
     scored = model.transform(_vectors(now))
     return scored.select("user_id", *FEATURES, vector_to_array("probability")[1].alias("probability"))
 

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from shoplens.operators import predictions
@@ -26,6 +27,13 @@ def test_regular_buyers_are_likelier_to_buy(spark):
     assert predictions.purchase_probability(orders.limit(0), events.limit(0), AT, 30).count() == 0
 
 
+def test_purchase_model_in_a_session_that_observed_metrics(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get["n"] == 3
+    assert len(predictions.purchase_probability(*_history(spark), AT, 30).collect()) == 40
+
+
 def test_features_end_at_the_cutoff(spark):
     orders, events = _history(spark)
     before = predictions.customer_features(orders.where(F.col("order_date") < F.lit(AT - timedelta(days=100))), events, AT - timedelta(days=100))
