@@ -9,11 +9,14 @@ import tracemalloc
 import zlib
 from array import array
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from shoplens.llm import licences, packing, secret_scan, shingle_join, toxicity, word_bpe
+from shoplens.llm import licences, packing, passages, secret_scan, shingle_join, toxicity, word_bpe
+from shoplens.llm.text import map_texts, runs
 from shoplens.sources import run_folder
 from tests.llm.test_text_operators import path, prose
 
@@ -78,6 +81,43 @@ def test_a_large_group_is_returned_once(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: 0 for i in range(60)} | {60: 60}
 
 
+class OneTask:
+    """Stands for a table of which one task gets all batches; a step returns its own batches at once."""
+
+    def __init__(self, *batches):
+        self.batches = batches
+
+    def repartition(self, *_):
+        return self
+
+    sortWithinPartitions = repartition
+
+    def mapInArrow(self, work, schema):
+        return list(work(iter(self.batches)))
+
+
+def test_matches_are_sorted_a_few_documents_at_a_time(monkeypatch):
+    """Ten documents of 60 words each repeat document 0."""
+    place = np.tile(np.arange(60, dtype=np.int32), 10)
+    doc = np.repeat(np.arange(1, 11), 60)
+    data = passages._pack(doc, np.zeros(600, np.int64), place, np.zeros(600, np.int32))
+    part = pa.record_batch([pa.array([0]), pa.array([data], pa.binary())], names=["part", "data"])
+    sizes, thin = [], passages.thin
+    monkeypatch.setattr(passages, "thin", lambda *rows: sizes.append(len(rows[0])) or thin(*rows))
+    whole = [r for b in passages._chain_rows(OneTask(part)) for r in b.to_pylist()]
+    monkeypatch.setattr(passages, "CHUNK", 100)
+    assert [r for b in passages._chain_rows(OneTask(part)) for r in b.to_pylist()] == whole
+    assert {r["doc_id"] for r in whole} == set(range(1, 11)) and sizes == [600] + [120] * 5
+
+
+def test_tasks_give_back_what_arrow_keeps(monkeypatch):
+    given, pool = [], pa.default_memory_pool()
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: type("Pool", (), {"release_unused": lambda _: given.append(pool.release_unused())})())
+    batch = pa.record_batch([pa.array([1, 2]), pa.array(["a", "b"])], names=["doc_id", "text"])
+    assert map_texts(OneTask(batch), lambda batches: batches, "doc_id long, text string") == [batch]
+    assert len(given) == 1 and len(list(runs(iter([batch]), "doc_id"))) == 2 and len(given) == 2
+
+
 def test_every_document_of_the_pipeline_is_accounted_for(spark):
     """Missing and repeated ids cost no text; of near copies one stays; later stages keep all they get."""
     good = [prose(i, 120) for i in range(8)]
