@@ -110,6 +110,18 @@ def test_matches_are_sorted_a_few_documents_at_a_time(monkeypatch):
     assert {r["doc_id"] for r in whole} == set(range(1, 11)) and sizes == [600] + [120] * 5
 
 
+def test_repeated_word_pairs_make_one_chain(spark):
+    """Two made-up texts share a pair of words that is repeated 200 times."""
+    texts = [f"{prose(k)} {'this that ' * 200}{prose(k + 5)}" for k in range(2)]
+    (seed, at), (other, to) = (passages.seeds(t.encode()) for t in texts)
+    seed, doc, at = np.concatenate([seed, other]), np.repeat([0, 1], [len(seed), len(other)]), np.concatenate([at, to])
+    order = np.lexsort((at, doc, seed))
+    a, b = (order[k] for k in passages.partners(seed[order], doc[order]))
+    assert len(list(passages.needed_chains(*passages.thin(doc[a], doc[b], at[a], at[b])))) == 1
+    (row,) = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert (row.doc_id, row.source_ids) == (1, [0]) and abs(row.begin - 80) < 3 and abs(row.end - 480) < 3
+
+
 def test_tasks_give_back_what_arrow_keeps(monkeypatch):
     given, pool = [], pa.default_memory_pool()
     monkeypatch.setattr(pa, "default_memory_pool", lambda: type("Pool", (), {"release_unused": lambda _: given.append(pool.release_unused())})())
