@@ -145,9 +145,8 @@ def _signature_rows(texts: DataFrame, common: np.ndarray) -> DataFrame:
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of documents with a common signature; of large groups the pairs with the first document, and the
-    group itself (large = true: a is a hash of its members). Near copies have many signatures in common, which
-    make the same group again and again: a task returns it once."""
+    """Pairs of documents with a common signature; of large groups only those with the first document (large = true).
+    Near copies have many signatures in common, which make the same group again and again: a task returns it once."""
     known: set[int] = set()
     for table in runs(batches, "signature"):
         keys, docs = table["signature"].to_numpy(), table["doc_id"].to_numpy()
@@ -159,26 +158,31 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             i, j = np.triu_indices(size, 1)
             a.append(members[:, i].ravel())
             b.append(members[:, j].ravel())
-        groups = np.repeat(sizes > LARGE, sizes)
-        large = [(begin, size, xxhash.xxh3_64_intdigest(docs[begin : begin + size].tobytes())) for begin, size in zip(first[sizes > LARGE], sizes[sizes > LARGE])]
-        new = {key: (begin, size) for begin, size, key in large if key not in known}
-        known.update(new)
-        names = np.repeat(np.fromiter(new, np.uint64, len(new)).view(np.int64), [size for _, size in new.values()])
-        members = np.concatenate([docs[begin : begin + size] for begin, size in new.values()]) if new else docs[:0]
-        a.append(np.repeat(docs[first], sizes)[groups])
-        b.append(docs[groups])
-        a, b = np.concatenate(a), np.concatenate(b)
-        pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)])[:, a != b], axis=1)
-        for is_group, x, y in ((False, *pairs), (True, names, members)):
+        stars = [(np.zeros(0, np.int64),) * 2]
+        for begin, size in zip(first[sizes > LARGE], sizes[sizes > LARGE]):
+            members = docs[begin : begin + size]
+            name = xxhash.xxh3_64_intdigest(members.tobytes())
+            if name not in known:
+                known.add(name)
+                stars.append((np.full(size - 1, members[0]), members[1:]))
+        for is_large, pairs in ((False, np.stack([np.concatenate(a), np.concatenate(b)])), (True, np.concatenate([np.stack(s) for s in stars], axis=1))):
+            x, y = np.unique(np.sort(pairs, axis=0)[:, pairs[0] != pairs[1]], axis=1)
             if len(x):
-                yield pa.record_batch([pa.array(np.full(len(x), is_group)), pa.array(x), pa.array(y)], names=["large", "a", "b"])
+                yield pa.record_batch([pa.array(np.full(len(x), is_large)), pa.array(x), pa.array(y)], names=["large", "a", "b"])
+
+
+def _representatives(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """(large, a, b, fit): pairs with the first document of each set in place of its copies; ``fit`` tells whether the
+    sizes of the sets allow a link."""
+    size = lambda c: profiles.select(F.col("doc_id").alias(c), F.col("first").alias(f"{c}_first"), F.col("n").alias(f"{c}_n"))
+    rows = pairs.join(size("a"), "a").join(size("b"), "b").where("a_first != b_first")
+    fit = F.expr("4 * least(a_n, b_n) >= 3 * greatest(a_n, b_n)")
+    return rows.select("large", F.col("a_first").alias("a"), F.col("b_first").alias("b"), fit.alias("fit")).where("large or fit").distinct()
 
 
 def _near(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Pairs (a, b) of representatives that their sizes and parity bits don't rule out."""
-    size = lambda c: profiles.select(F.col("doc_id").alias(c), F.col("first").alias(f"{c}_first"), F.col("n").alias(f"{c}_n"))
-    fit = pairs.join(size("a"), "a").join(size("b"), "b").where("a_first != b_first and 4 * least(a_n, b_n) >= 3 * greatest(a_n, b_n)")
-    fit = fit.select(F.least("a_first", "b_first").alias("a"), F.greatest("a_first", "b_first").alias("b")).distinct()
+    fit = pairs.where("fit").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     side = lambda c: profiles.select(F.col("doc_id").alias(c), F.col("n").alias(f"{c}_n"), F.col("bits").alias(f"{c}_bits"))
     rows = fit.join(side("a"), "a").join(side("b"), "b")
 
@@ -267,9 +271,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     met = _signature_rows(texts, common).repartition("signature").sortWithinPartitions("signature", "doc_id").mapInArrow(_meet, "large boolean, a long, b long")
     met.write.parquet(f"{folder}/met")
     met = spark.read.parquet(f"{folder}/met")
-    near = _near(met.where("not large").select("a", "b").distinct(), profiles).checkpoint()
-    groups = met.where("large").select(F.col("a").alias("signature"), F.col("b").alias("doc_id")).distinct()
-    groups = groups.join(profiles.select("doc_id", "first"), "doc_id").select("signature", F.col("first").alias("node")).distinct().checkpoint()
+    pairs = _representatives(met.distinct(), profiles).checkpoint()
+    near = _near(pairs, profiles).checkpoint()
+    # Large groups with the same first document are one group from here on: near copies make very many that hardly differ.
+    groups = pairs.where("large").select(F.col("a").alias("signature"), F.explode(F.array("a", "b")).alias("node")).distinct()
     # only texts that may be compared are stored and shuffled again
     asked = near.select(F.col("a").alias("doc_id")).unionAll(near.select("b")).unionAll(groups.select("node")).distinct()
     texts.join(asked, "doc_id", "left_semi").write.option("compression", "zstd").parquet(f"{folder}/candidates")

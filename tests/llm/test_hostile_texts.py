@@ -81,6 +81,22 @@ def test_a_large_group_is_returned_once(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: 0 for i in range(60)} | {60: 60}
 
 
+def test_near_copies_leave_few_rows_however_many_signatures_they_share():
+    """Each of 60 signatures is missing from another one of 60 documents."""
+    rows = np.array([(k, doc) for k in range(60) for doc in range(60) if doc != k])
+    batch = pa.record_batch([pa.array(rows[:, 0]), pa.array(rows[:, 1])], names=["signature", "doc_id"])
+    pairs = {(r["large"], r["a"], r["b"]) for b in shingle_join._meet(iter([batch])) for r in b.to_pylist()}
+    assert pairs == {(True, 0, k) for k in range(1, 60)} | {(True, 1, k) for k in range(2, 60)}
+
+
+def test_texts_of_large_groups_link_to_others_than_the_first(spark):
+    """All texts share their first half with document 0; the second halves make two further groups."""
+    half, others = prose(5, 60), [prose(k, 60) for k in (6, 7)]
+    texts = [half] + [f"{half} {others[k % 2]} end{k}" for k in range(80)]
+    got = shingle_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {0: 0} | {k + 1: 1 + k % 2 for k in range(80)}
+
+
 class OneTask:
     """Stands for a table of which one task gets all batches; a step returns its own batches at once."""
 
