@@ -10,7 +10,6 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -242,4 +241,4 @@ def hide(text: str | None) -> str | None:
 
 def redact(text: Column) -> Column:
     """``hide`` for a text column; null stays null."""
-    return F.pandas_udf(lambda s: pd.Series([hide(t) for t in s], dtype="object"), "string")(text)
+    return F.arrow_udf(lambda s: pa.array(map(hide, s.to_pylist()), pa.string()), "string")(text)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
-from shoplens.llm.text import id_and_text, map_texts, mix, runs, shingle_hashes, word_hashes
+from shoplens.llm.text import SMALL_SLICE, id_and_text, map_texts, mix, runs, shingle_hashes, word_hashes
 from shoplens.sources.writers import run_folder
 
 WORDS = 5
@@ -113,7 +113,7 @@ def _profiles(texts: DataFrame) -> DataFrame:
             none = pa.nulls(len(found), pa.int64())
             yield pa.record_batch([none, none, none, pa.nulls(len(found), pa.binary()), pa.array(found), pa.array(n)], names=names)
 
-    return map_texts(texts, work, "doc_id long, n long, same long, bits binary, token long, texts long")
+    return map_texts(texts, work, "doc_id long, n long, same long, bits binary, token long, texts long", SMALL_SLICE)
 
 
 def _common(profiles: DataFrame) -> np.ndarray:
@@ -141,7 +141,7 @@ def _signature_rows(texts: DataFrame, common: np.ndarray) -> DataFrame:
             if found:
                 yield pa.record_batch([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(ids))], names=["signature", "doc_id"])
 
-    return map_texts(texts, work, "signature long, doc_id long")
+    return map_texts(texts, work, "signature long, doc_id long", SMALL_SLICE)
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
