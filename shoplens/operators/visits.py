sessionize_events: shuffle the events once for both of their readers

Symptom: Deriving sessions shuffled over eight times the size of the events table.
Evidence: On 0.08 GB the plan wrote 686 MB of shuffle and read 868 MB. The events were read twice and shuffled six times, because the two readers of the numbered events asked for different columns and Spark doesn't reuse a shuffle above dropDuplicates.
Fix: Both readers now ask for the same columns, copies are dropped by an equal grouping by id, and the visitor is worked out before that, so one column less is shuffled.
Effect: at 1 GB of input CPU 1106 -> 695 s, shuffle 7.58 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.44 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 4642 -> 2423 s, shuffle 48.08 -> 26.18 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 2.63 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1012 -> 775 s, shuffle 7.89 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.44 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -22,15 +22,18 @@ def derived_sessions(events: DataFrame, pause_minutes: int = PAUSE_MINUTES) -> D
     """Sessions of raw clickstream events: a visitor's next event after a longer pause starts a new one.
 
     A visitor may hold a large share of all events, so pauses are found inside each (visitor, hour), and a table
-    with one row per visitor and hour supplies how many sessions began before that hour.
+    with one row per visitor and hour supplies how many sessions began before that hour. The events are read for
+    both, with the same columns, so that Spark shuffles them only once.
     """
     visitor = F.coalesce(F.col("user_id").cast("string"), F.col("ip_address"))
-    rows = events.dropDuplicates(["id"]).select(
-        visitor.alias("visitor"), "session_id", "created_at", F.date_trunc("hour", "created_at").alias("_hour")
-    ).where(F.col("visitor").isNotNull())
-    in_hour = Window.partitionBy("visitor", "_hour").orderBy("created_at")
+    # dropDuplicates gives the same rows, but Spark doesn't reuse a shuffle that stands above it
+    once = events.select("id", visitor.alias("visitor"), "session_id", "created_at").groupBy("id").agg(
+        *[F.first(c).alias(c) for c in ("visitor", "session_id", "created_at")])
+    rows = once.select("visitor", "session_id", "created_at", F.date_trunc("hour", "created_at").alias("_hour")).where(
+        F.col("visitor").isNotNull() & F.col("_hour").isNotNull())
+    in_hour = Window.partitionBy("visitor", "_hour").orderBy("created_at", "session_id")
     starts = F.coalesce(_longer_pause(F.lag("created_at").over(in_hour), F.col("created_at"), pause_minutes), F.lit(False))
-    # equal times share a frame, so they share a session
+    # of events at the same time only the first can follow a pause, so they share a session
     local = rows.withColumn("_starts", starts.cast("long")).withColumn("_local", F.sum("_starts").over(in_hour))
 
     hours = local.groupBy("visitor", "_hour").agg(

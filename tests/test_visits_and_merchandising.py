@@ -1,5 +1,6 @@
 """Hand-computed cases of derived sessions, attribution, baskets, restated profit and volume alerts. All rows are made up."""
 
+import re
 from datetime import date, timedelta
 
 from shoplens.config import RunConfig
@@ -25,6 +26,29 @@ def test_a_longer_pause_starts_a_session(spark):
     assert found == [("1", 2, 1, False, 50), ("1", 1, 1, False, 50), ("1", 2, 1, True, 59), ("10.0.0.1", 1, 0, False, 0)]
 
 
+def test_odd_events_in_derived_sessions(spark):
+    at = lambda *t: ts(2024, 5, 1, *t)
+    raw = table(spark, "web_events", [
+        event(1, at(9), session_id="a"), event(1, at(9), session_id="a"), event(2, at(9, 5), session_id=None),
+        event(3, at(9, 50), session_id="a"), event(4, None, session_id="a"), event(5, at(9), 2, "b"), event(6, at(9), 3, "b"),
+        event(7, at(9), 4, "c"), event(8, at(10, 10), 4, "c"), event(9, at(10, 10), 4, "d"), event(10, at(9), 5, None)])
+    found = {(r.visitor, r.started_at.hour, r.started_at.minute): (r.events, r.given_sessions, r.ids_agree)
+             for r in visits.derived_sessions(raw).collect()}
+    assert found == {
+        ("1", 9, 0): (2, 1, False), ("1", 9, 50): (1, 1, False), ("2", 9, 0): (1, 1, False), ("3", 9, 0): (1, 1, False),
+        ("4", 9, 0): (1, 1, False), ("4", 10, 10): (2, 2, False), ("5", 9, 0): (1, 0, False)}
+    assert visits.derived_sessions(raw.limit(0)).count() == 0
+
+
+def test_derived_sessions_shuffle_the_events_once(spark):
+    found = visits.derived_sessions(table(spark, "web_events", [event(i, ts(2024, 5, 1, 9, i), session_id=f"s{i}") for i in range(9)]))
+    found.collect()
+    final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # by id to drop copies, and by visitor and hour; the number of sessions before an hour may be shuffled by it too
+    assert len(re.findall(r"- Exchange hashpartitioning\(id#", final)) == 1
+    assert len(re.findall(r"- Exchange hashpartitioning\(visitor#\d+, _hour#", final)) <= 2
+
+
 def _shop(spark, orders_, items, products_=(product(7), product(8))):
     return ShopModels(spark, "unused", RunConfig(), raw={
         "shop_users": table(spark, "shop_users", [user(1), user(2)]), "shop_orders": table(spark, "shop_orders", orders_),
