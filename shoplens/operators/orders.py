publish_catalogue: count an order's different products without copying its lines

Symptom: Publishing all layers shuffled about four times the size of the raw tables.
Evidence: On 0.10 GB 399 MB of shuffle were written, 101 MB of them to add up the lines of each order. Three distinct counts made Spark shuffle every line up to four times, each copy as wide as all totals together.
Fix: Different products, categories and brands are counted in one set per order, which never holds more values than the catalogue has products.
Effect: at 1 GB of input CPU 1145 -> 1196 s, shuffle 4.04 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 478 -> 187 MB; at 6 GB of input CPU 4235 -> 3280 s, shuffle 25.10 -> 21.03 GB, spill 1.42 -> 0.00 GB, read 7.29 -> 7.28 GB, longest task 41 -> 21 s, peak JVM execution memory of a task 1443 -> 789 MB; with hot keys, at 1 GB of input CPU 1315 -> 1146 s, shuffle 3.95 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 638 -> 336 MB.

@@ -24,6 +24,15 @@ def valid_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def distinct_in_order(column: str) -> Column:
+    """``count_distinct`` for the few lines of an order.
+
+    Several ``count_distinct`` make Spark shuffle every line once for each of them. A set per order needs no such
+    copies, and it never holds more values than the catalogue has products.
+    """
+    return F.size(F.collect_set(column)).cast("long")
+
+
 def order_rollup(orders: DataFrame, enriched: DataFrame) -> DataFrame:
     """Line rollups per order joined to the valid header, one row per order with lines.
 
@@ -40,9 +49,9 @@ def order_rollup(orders: DataFrame, enriched: DataFrame) -> DataFrame:
         money_sum(F.col("returned_value")).alias("returned_amount"),
         money_sum(F.when(~returned, price).otherwise(F.lit(0.0))).alias("net_order_total"),
         F.avg("item_gross_margin_pct").alias("avg_gross_margin_pct"),
-        F.count_distinct("product_id").alias("unique_products"),
-        F.count_distinct("category").alias("unique_categories"),
-        F.count_distinct("brand").alias("unique_brands"),
+        distinct_in_order("product_id").alias("unique_products"),
+        distinct_in_order("category").alias("unique_categories"),
+        distinct_in_order("brand").alias("unique_brands"),
         F.count(F.lit(1)).alias("total_line_items"),
         mean_money(price).alias("avg_item_price"),
         F.max(price).alias("max_item_price"),

@@ -8,8 +8,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoplens.operators import maintenance, orders
+from shoplens.plans.models import ShopModels
 from shoplens.streaming.jobs import latest_headers
-from tests.rows import order, table, ts
+from tests.rows import item, order, product, table, ts, user
 
 SCHEMA = "order_id long, user_id long, order_date timestamp, order_total double"
 COLUMNS = ["order_id", "customer_order_number", "customer_running_total", "previous_order_date", "previous_order_value"]
@@ -45,3 +46,17 @@ def test_unpriced_orders_keep_the_stored_total(spark):
 def test_the_last_version_of_a_header_counts(spark):
     rows = [order(1, 5, ts(2022, 1, 1), status="Processing"), order(1, 5, ts(2022, 1, 1), status="Complete", loaded_at=ts(2022, 1, 9))]
     assert [r.status for r in latest_headers(table(spark, "shop_orders", rows)).collect()] == ["Complete"]
+
+
+def test_lines_are_not_copied_to_count_different_values(spark):
+    """NULL is no value, a repeated one counts once, and each line is shuffled as one row at most."""
+    lines = "order_id long, product_id long, category string, brand string"
+    rows = spark.createDataFrame([(1, 7, "Jeans", None), (1, 7, "Jeans", None), (1, 8, "Socks", None), (2, None, None, "Acme")], lines)
+    counts = rows.groupBy("order_id").agg(*[orders.distinct_in_order(c).alias(c) for c in ("product_id", "category", "brand")])
+    assert {tuple(r) for r in counts.collect()} == {(1, 2, 2, 0), (2, 0, 0, 1)}
+    assert [t for _, t in counts.dtypes] == ["bigint"] * 4
+    d = ts(2024, 6, 1)
+    raw = {"shop_users": [user(1)], "shop_orders": [order(1, 1, d)], "shop_products": [product(7)], "shop_order_items": [item(1, 1, 1, 7, 9.0, d)]}
+    rollup = ShopModels(spark, "unused", raw={name: table(spark, name, r) for name, r in raw.items()}).order_rollup
+    assert [(r.unique_products, r.unique_categories, r.unique_brands) for r in rollup.collect()] == [(1, 1, 1)]
+    assert "Expand" not in rollup._jdf.queryExecution().executedPlan().toString()
