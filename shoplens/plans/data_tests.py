@@ -82,7 +82,7 @@ def declared_data_tests(spark: SparkSession, location: str) -> DataFrame:
     m = ShopModels(spark, location)
     tables = {n: m.raw(n) for n in ("shop_users", "shop_orders", "shop_order_items", "shop_products")}
     counted = {}
-    for name in ("stage_users", "stage_orders", "stage_order_items", "stage_products", "order_items_enriched", "dim_users", "dim_products", "fct_orders"):
+    for name in ("stage_users", "stage_orders", "stage_order_items", "stage_products", "order_items_enriched", "dim_users", "dim_products", "order_rollup", "fct_orders"):
         by_row = [t for t in DECLARED_TESTS if t.table == name and t.by_row]
         tables[name], counts = write_observed(getattr(m, name), os.path.join(out, name), by_row)
         setattr(m, name, tables[name])

@@ -7,6 +7,7 @@ import pytest
 
 from shoplens.operators.quality import DataTest, count_failures
 from shoplens.plans import data_tests
+from tests import rows
 from tests.compare import diff, duck
 
 PARENTS = [(1, "a"), (2, "b"), (2, "b"), (None, "c")]
@@ -83,3 +84,21 @@ def test_known_issues_equal_their_sql(spark, data_root, name):
     with pytest.warns(UserWarning, match="shop_orders.user_id not_null"):
         report = data_tests.data_tests_with_thresholds(spark, location)
     assert not diff(report, duck(location), data_tests.KNOWN_ISSUES_SQL)
+
+
+def test_the_order_fact_is_tested_from_stored_totals(spark, scratch, monkeypatch):
+    """The order sequence reads the totals of each order twice, so they are stored before."""
+    d = rows.ts(2024, 6, 1)
+    raw = {"shop_users": [rows.user(1)], "shop_orders": [rows.order(1, 1, d)], "shop_products": [rows.product(7)],
+           "shop_order_items": [rows.item(1, 1, 1, 7, 9.0, d)]}
+    for name, made in raw.items():
+        rows.table(spark, name, made).write.parquet(f"{scratch}/{name}.parquet")
+    read, write = {}, data_tests.write_observed
+
+    def seen(df, path, *rest):
+        read[path.rsplit("/", 1)[-1]] = df.inputFiles()
+        return write(df, path, *rest)
+
+    monkeypatch.setattr(data_tests, "write_observed", seen)
+    assert data_tests.declared_data_tests(spark, scratch).where("failures > 0").count() == 0
+    assert read["fct_orders"] and all("/order_rollup/" in f for f in read["fct_orders"])
